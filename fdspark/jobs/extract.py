@@ -223,8 +223,8 @@ PROFILE_PER_COUNTY_SQL = (
 # ---------------------------------------------------------------------------
 
 # Relative standard deviation of the HyperLogLog++ sketches; estimates stay
-# within 10% of the exact count with a wide margin.
-APPROX_RSD = 0.01
+# within 10% of the exact count (five standard deviations).
+APPROX_RSD = 0.02
 # Columns whose estimate is at most this are re-counted exactly (a bounded set of values).
 EXACT_BELOW = 1000
 
@@ -232,38 +232,36 @@ EXACT_BELOW = 1000
 def approx_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct values of every extract column with fixed-size sketches.
 
-    One aggregation holds one HyperLogLog++ sketch per column (NULL counted as
-    one extra value when present). Columns whose estimate is small are then
+    The table is unpivoted into (column, value) records and each column keeps
+    one HyperLogLog++ sketch (NULL adds one when present), so memory per column
+    is fixed whatever the data size. Columns whose estimate is small are then
     counted exactly; their value sets are small by that estimate, so the second
     pass is cheap and makes low-cardinality columns exact.
     """
     ve = _extract(spark, base_dir)
     cols = ve.columns
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs += [F.approx_count_distinct(col(c), APPROX_RSD).alias(f"a{i}"), F.max(col(c).isNull().cast("int")).alias(f"z{i}")]
-    row = ve.agg(*aggs).collect()[0]
-    est = {c: float((row[f"a{i}"] or 0) + (row[f"z{i}"] or 0)) for i, c in enumerate(cols)}
-    small = [c for c in cols if est[c] <= EXACT_BELOW]
+    sketches = _sketch(profiling.long_form(ve, cols), []).collect()
+    est = {r["column_name"]: float(r["n_distinct_est"]) for r in sketches}
+    small = [c for c in cols if est.get(c, 0.0) <= EXACT_BELOW]
     if small:
-        exact = {r["column_name"]: float(r["n_distinct"]) for r in profiling.distinct_counts(ve.select(*[col(c) for c in small]), small).collect()}
-        est.update(exact)
-    return spark.createDataFrame([(c, est[c]) for c in cols], "column_name string, n_distinct_est double")
+        exact = profiling.distinct_counts(ve.select(*[col(c) for c in small]), small).collect()
+        est.update({r["column_name"]: float(r["n_distinct"]) for r in exact})
+    return spark.createDataFrame([(c, est.get(c, 0.0)) for c in cols], "column_name string, n_distinct_est double")
+
+
+def _sketch(long: DataFrame, by: list[str]) -> DataFrame:
+    return long.groupBy(*by, "column_name").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        (F.approx_count_distinct("value", APPROX_RSD) + F.max(F.col("value").isNull().cast("int"))).cast("double").alias("n_distinct_est"),
+    )
 
 
 def approx_distinct_per_county(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated distinct values per county and data column, one sketch per (county, column)."""
+    """Estimated distinct values per county and data column, one fixed-size sketch per (county, column)."""
     ve = _extract(spark, base_dir)
     cols = [c for c in extract_data_columns(ve) if c != "county_id"]
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for i, c in enumerate(cols):
-        aggs += [F.approx_count_distinct(col(c), APPROX_RSD).alias(f"a{i}"), F.max(col(c).isNull().cast("int")).alias(f"z{i}")]
-    per = ve.groupBy("county_id").agg(*aggs)
-    elems = [
-        F.struct(F.lit(c).alias("column_name"), (F.col(f"a{i}") + F.col(f"z{i}")).cast("double").alias("n_distinct_est"))
-        for i, c in enumerate(cols)
-    ]
-    return per.select("county_id", "n_rows", F.inline(F.array(*elems))).select("county_id", "column_name", "n_rows", "n_distinct_est")
+    out = _sketch(profiling.long_form(ve, cols, ["county_id"]), ["county_id"])
+    return out.select("county_id", "column_name", "n_rows", "n_distinct_est")
 
 
 def approx_frequent_values(spark: SparkSession, base_dir: str, support: float = 0.01) -> DataFrame:

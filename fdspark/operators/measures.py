@@ -158,17 +158,27 @@ def _empty_scores(df: DataFrame, by: Sequence[str]) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+# Stand-in hash for NULL; hash_injective_columns also checks that no value hashes to it.
+NULL_HASH = -(2**63)
+
+
+def _value_hash(c: Column) -> Column:
+    return F.when(c.isNotNull(), F.xxhash64(c)).otherwise(F.lit(NULL_HASH))
+
+
 def exact_refutations(df: DataFrame, candidates: Sequence[Candidate], by: Sequence[str] = ()) -> DataFrame:
-    """A cheap first pass that proves violations: (by..., cid, refuted).
+    """A cheap pass that proves violations: (by..., cid, refuted).
 
     Candidates that share a determinant share its fan-out record: rows are
     grouped by (determinant, x) once and every dependent column is summarised
-    by the min and max of a 64-bit hash of its value and by whether NULL and
-    non-NULL values occur. Fixed-width buffers keep the aggregation in hash
-    aggregation with map-side combining. Different hashes prove two different
-    values, so `refuted` is exact; equal hashes only say "probably pure", which
-    `exact_verdicts` then confirms by counting values.
+    by the min and max of a 64-bit hash of its value (NULL has its own stand-in
+    hash). Fixed-width buffers keep the aggregation in hash aggregation with
+    map-side combining. Different hashes prove two different values, so
+    `refuted` is exact; equal hashes say "pure" exactly when the dependent's
+    hashes are collision-free (see hash_injective_columns), and otherwise
+    `exact_verdicts` confirms by counting values.
     """
+    spark = df.sparkSession
     types = _types(df)
     dets: dict[tuple[str, ...], int] = {}
     for lhs, _ in candidates:
@@ -180,30 +190,44 @@ def exact_refutations(df: DataFrame, candidates: Sequence[Candidate], by: Sequen
         F.struct(F.lit(d).alias("did"), F.array(*[_as_text(col(c), types[c]) for c in lhs]).alias("x"))
         for lhs, d in dets.items()
     ]
-    hashed = [F.when(col(c).isNotNull(), F.xxhash64(col(c))).alias(ref[c]) for c in rhs_cols]
+    hashed = [_value_hash(_as_text(col(c), types[c])).alias(ref[c]) for c in rhs_cols]
     fan = df.select(*[col(c) for c in by], *hashed, F.inline(F.array(*elems)))
     aggs = []
     for c in rhs_cols:
-        v = F.col(ref[c])
-        aggs += [
-            F.min(v).alias(f"{ref[c]}_lo"),
-            F.max(v).alias(f"{ref[c]}_hi"),
-            F.max(v.isNull().cast("int")).alias(f"{ref[c]}_hn"),
-            F.max(v.isNotNull().cast("int")).alias(f"{ref[c]}_hv"),
-        ]
+        aggs += [F.min(ref[c]).alias(f"{ref[c]}_lo"), F.max(ref[c]).alias(f"{ref[c]}_hi")]
     groups = fan.groupBy(*by, "did", "x").agg(*aggs)
-    pure = []
-    for c in rhs_cols:
-        r = ref[c]
-        ok = (F.col(f"{r}_hv") == 0) | ((F.col(f"{r}_hn") == 0) & (F.col(f"{r}_lo") == F.col(f"{r}_hi")))
-        pure.append(F.min(ok.cast("int")).alias(r))
-    per_det = groups.groupBy(*by, "did").agg(*pure)
-    rows = [
-        F.when(F.col("did") == dets[tuple(lhs)], F.struct(F.lit(i).alias("cid"), (F.col(ref[rhs]) == 0).alias("refuted")))
-        for i, (lhs, rhs) in enumerate(candidates)
-    ]
-    exploded = per_det.select(*by, F.explode(F.filter(F.array(*rows), lambda s: s.isNotNull())).alias("s"))
-    return exploded.select(*by, "s.cid", "s.refuted")
+    per_det = groups.groupBy(*by, "did").agg(
+        *[F.min((F.col(f"{ref[c]}_lo") == F.col(f"{ref[c]}_hi")).cast("int")).alias(ref[c]) for c in rhs_cols]
+    )
+    flags = per_det.select(
+        *by, "did", F.inline(F.array(*[F.struct(F.lit(j).alias("j"), F.col(ref[c]).alias("pure")) for j, c in enumerate(rhs_cols)]))
+    )
+    mapping = spark.createDataFrame(
+        [(dets[tuple(lhs)], rhs_cols.index(rhs), i) for i, (lhs, rhs) in enumerate(candidates)], "did int, j int, cid int"
+    )
+    if len(candidates) <= BROADCAST_CANDIDATES:
+        mapping = F.broadcast(mapping)
+    return flags.join(mapping, ["did", "j"]).select(*by, "cid", (F.col("pure") == 0).alias("refuted"))
+
+
+def hash_injective_columns(df: DataFrame, columns: Sequence[str]) -> set[str]:
+    """Columns whose non-NULL values all have different 64-bit hashes.
+
+    One aggregation over (column, value, hash): a column qualifies when its
+    number of distinct values equals its number of distinct hashes. For such a
+    column, equal hashes mean equal values, so `exact_refutations` is an exact
+    verdict for dependents taken from it.
+    """
+    types = _types(df)
+    elems = [F.struct(F.lit(c).alias("c"), _as_text(col(c), types[c]).alias("v")) for c in columns]
+    vals = df.select(F.inline(F.array(*elems))).filter(F.col("v").isNotNull()).distinct()
+    per = vals.groupBy("c").agg(
+        F.count(F.lit(1)).alias("nv"),
+        F.count_distinct(F.xxhash64("v")).alias("nh"),
+        F.count_if(F.xxhash64("v") == F.lit(NULL_HASH)).alias("ns"),
+    ).collect()
+    seen = {r["c"] for r in per}
+    return {r["c"] for r in per if r["nv"] == r["nh"] and r["ns"] == 0} | {c for c in columns if c not in seen}
 
 
 def exact_verdicts(df: DataFrame, candidates: Sequence[Candidate], by: Sequence[str] = ()) -> DataFrame:

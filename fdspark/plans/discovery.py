@@ -57,12 +57,15 @@ def _batches(items: Sequence, size: int):
         yield list(items[i : i + size])
 
 
-def _exact_map(base: DataFrame, cands: list[Candidate]) -> dict[Candidate, bool]:
+def _exact_map(base: DataFrame, cands: list[Candidate], injective: set[str] | None = None) -> dict[Candidate, bool]:
     """Verdict per candidate; a candidate without rows to judge it gets no entry.
 
-    A hash pass refutes most candidates with proof; the survivors are then
-    confirmed exactly by counting dependent values per group.
+    A hash pass decides every candidate whose dependent column hashes without
+    collisions (`injective`): different hashes prove a violation and equal
+    hashes prove equal values. Other survivors are confirmed by counting
+    dependent values per group.
     """
+    injective = injective or set()
     out: dict[Candidate, bool] = {}
     by_lhs: dict[tuple[str, ...], list[Candidate]] = {}
     for c in cands:
@@ -71,18 +74,33 @@ def _exact_map(base: DataFrame, cands: list[Candidate]) -> dict[Candidate, bool]
     for chunk in _batches(list(by_lhs.values()), EXACT_BATCH):
         batch = [c for g in chunk for c in g]
         for r in M.exact_refutations(base, batch).collect():
+            c = batch[r["cid"]]
             if r["refuted"]:
-                out[batch[r["cid"]]] = False
+                out[c] = False
+            elif c[1] in injective:
+                out[c] = True
             else:
-                survivors.append(batch[r["cid"]])
+                survivors.append(c)
     for batch in _batches(survivors, SCORE_BATCH):
         for r in M.exact_verdicts(base, batch).collect():
             out[batch[r["cid"]]] = bool(r["holds"])
     return out
 
 
-def _exact_holds(base: DataFrame, cands: list[Candidate]) -> set[Candidate]:
-    return {c for c, ok in _exact_map(base, cands).items() if ok}
+def _refuted(sample: DataFrame, cands: list[Candidate]) -> set[Candidate]:
+    """Candidates with a proven violation (different dependent hashes in one group)."""
+    out: set[Candidate] = set()
+    by_lhs: dict[tuple[str, ...], list[Candidate]] = {}
+    for c in cands:
+        by_lhs.setdefault(c[0], []).append(c)
+    for chunk in _batches(list(by_lhs.values()), EXACT_BATCH):
+        batch = [c for g in chunk for c in g]
+        out |= {batch[r["cid"]] for r in M.exact_refutations(sample, batch).collect() if r["refuted"]}
+    return out
+
+
+def _exact_holds(base: DataFrame, cands: list[Candidate], injective: set[str] | None = None) -> set[Candidate]:
+    return {c for c, ok in _exact_map(base, cands, injective).items() if ok}
 
 
 def _scores(base: DataFrame, cands: list[Candidate]) -> dict[Candidate, tuple[bool, float, float]]:
@@ -133,8 +151,8 @@ class Screen:
             if not cands:
                 break
             if force or self._worth(f):
-                verdicts = _exact_map(self._at(f), cands)
-                cands = [c for c in cands if verdicts.get(c, True)]
+                refuted = _refuted(self._at(f), cands)
+                cands = [c for c in cands if c not in refuted]
         return cands
 
     def delta(self, cands: list[Candidate], delta: int, force: bool = False) -> list[Candidate]:
@@ -209,9 +227,10 @@ def discover_dependencies(
 
 
 def _search_exact(base: DataFrame, columns, max_lhs, single, screener, screen) -> list[Candidate]:
+    injective = M.hash_injective_columns(base, columns)
     if single:
         cands = all_candidates(columns, max_lhs)
-        holds = _exact_holds(base, cands)
+        holds = _exact_holds(base, cands, injective)
         return minimal([c for c in cands if c in holds])
     found = Found()
     out: list[Candidate] = []
@@ -219,7 +238,7 @@ def _search_exact(base: DataFrame, columns, max_lhs, single, screener, screen) -
         cands = found.prune(lattice_level(columns, depth))
         if screener is not None and (screen or len(cands) >= SCREEN_MIN_CANDIDATES):
             cands = screener.exact(cands)
-        holds = _exact_holds(base, cands)
+        holds = _exact_holds(base, cands, injective)
         for c in cands:
             if c in holds:
                 found.add(*c)
