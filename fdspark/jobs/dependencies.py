@@ -290,7 +290,7 @@ def _exact_sql(columns) -> str:
     body = "\nUNION ALL\n".join(parts)
     return f"""
 WITH c AS ({body})
-SELECT 'exact' AS kind, lhs, rhs, CAST(depth AS INTEGER) AS depth, 1.0 AS score, 0 AS distance FROM c h
+SELECT 'exact' AS kind, lhs, rhs, CAST(depth AS INTEGER) AS depth, CAST(1.0 AS DOUBLE) AS score, 0 AS distance FROM c h
 WHERE holds AND (SELECT COUNT(*) FROM voter_extract) > 0
   AND NOT EXISTS (SELECT 1 FROM c s WHERE s.holds AND s.rhs = h.rhs AND s.depth < h.depth AND list_has_all(h.lhs, s.lhs))
 """

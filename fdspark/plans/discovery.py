@@ -49,7 +49,7 @@ SCORE_BATCH = 256
 # Screen a level on samples only when it has at least this many candidates,
 # and use only samples expected to hold at least this many rows.
 SCREEN_MIN_CANDIDATES = 200
-SCREEN_MIN_ROWS = 1000
+SCREEN_MIN_ROWS = 200
 
 
 def _batches(items: Sequence, size: int):

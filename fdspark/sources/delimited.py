@@ -53,19 +53,19 @@ def write_delimited_file(df: DataFrame, path: str, single_file: bool = True) ->
 
     Values are written as text, untrimmed, NULL as ''. Fails when a value holds
     a tab or a line break. With `single_file` the lines are gathered into one
-    partition at the write (the formatting before it stays parallel); otherwise
-    each partition writes its own part file and the header goes into its own
-    first part.
+    partition at the write (the formatting before it stays parallel) and the
+    header is sorted first; otherwise each partition writes its own part file.
     """
     if _bad_values(df).limit(1).count() > 0:
         raise ValueError("a value contains a tab or a line break; it cannot be written as tab-separated text")
     spark = df.sparkSession
-    header = spark.createDataFrame([(TAB.join(df.columns),)], "value string")
-    body = df.select(F.concat_ws(TAB, *[F.coalesce(col(c).cast("string"), F.lit("")) for c in df.columns]).alias("value"))
-    if len(df.columns) == 1:
-        body = df.select(F.coalesce(col(df.columns[0]).cast("string"), F.lit("")).alias("value"))
+    header = spark.createDataFrame([(0, TAB.join(df.columns))], "__o int, value string")
+    text = F.concat_ws(TAB, *[F.coalesce(col(c).cast("string"), F.lit("")) for c in df.columns])
+    body = df.select(F.lit(1).alias("__o"), text.alias("value"))
+    lines = header.unionByName(body)
     if single_file:
-        lines = header.unionByName(body.repartition(1)).coalesce(1)
+        # One partition, header first: the sort key only separates the header from the body.
+        lines = lines.repartition(1).sortWithinPartitions("__o")
     else:
-        lines = header.unionByName(body)
-    lines.write.text(path)
+        lines = lines.sortWithinPartitions("__o")
+    lines.select("value").write.text(path)
