@@ -152,11 +152,12 @@ def ingest_snapshot_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     out_dir = new_run_dir(spark, "ingest_snapshot_lines")
     parsed = parse_lines(_lines(spark, base_dir), layout).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = parsed.filter(F.col("well_formed") & ~F.col("is_header")).dropDuplicates(["file_id", "line_no"])
+        # Stored copies of a line are identical rows, so distinct keeps one per (file_id, line_no).
+        rows = parse_lines(_lines(spark, base_dir).distinct(), layout).filter(F.col("well_formed") & ~F.col("is_header"))
         rows.select("file_id", "line_no", F.col("county_id").alias(STORED_COUNTY), *fields_as_columns(layout)).write.parquet(os.path.join(out_dir, "parsed"))
-        parsed.filter(~F.col("well_formed")).select("file_id", "line_no", "county_id", "value", "n_fields").dropDuplicates(
-            ["file_id", "line_no"]
-        ).write.parquet(os.path.join(out_dir, "quarantine"))
+        parsed.filter(~F.col("well_formed")).select("file_id", "line_no", "county_id", "value", "n_fields").distinct().write.parquet(
+            os.path.join(out_dir, "quarantine")
+        )
         first = parsed.filter(F.col("line_no") == 1).groupBy("file_id").agg(F.max(F.col("is_header").cast("int")).alias("ok"))
         files = parsed.select("file_id").distinct().join(first, "file_id", "left")
         files.filter(F.coalesce(F.col("ok"), F.lit(0)) == 0).select("file_id").write.parquet(os.path.join(out_dir, "files_without_header"))
@@ -186,7 +187,8 @@ def snapshot_delivery_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     layout = _layout(spark, base_dir)
     files = load_table(spark, base_dir, "snapshot_files")
     lines = _lines(spark, base_dir)
-    per_line = lines.groupBy("file_id", "line_no").agg(F.count(F.lit(1)).alias("copies"), F.min("value").alias("value"))
+    # Stored copies share their text, so the text is part of the key and the aggregation stays hash-based.
+    per_line = lines.groupBy("file_id", "line_no", "value").agg(F.count(F.lit(1)).alias("copies"))
     parsed = parse_lines(per_line, layout)
     per_file = parsed.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("actual_lines"),
@@ -224,7 +226,7 @@ def current_snapshot_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     files = load_table(spark, base_dir, "snapshot_files")
     replaced = files.filter(F.col("supersedes_file_id").isNotNull()).select(F.col("supersedes_file_id").alias("file_id")).distinct()
     lines = _lines(spark, base_dir)
-    current = lines.join(replaced, "file_id", "left_anti").dropDuplicates(["file_id", "line_no"])
+    current = lines.join(replaced, "file_id", "left_anti").distinct()
     path = os.path.join(new_run_dir(spark, "current_snapshot_lines"), "lines")
     current.select("file_id", "line_no", "county_id", "value").write.parquet(path)
     return spark.read.parquet(path)
@@ -382,26 +384,28 @@ def clean_lines(spark: SparkSession, lines: DataFrame, layout: Layout, out_dir:
     Writes the malformed lines with file_id, line_no and field count to
     `<out_dir>/quarantine`, the profile to `<out_dir>/profile` and the cleaned
     text (one header, kept columns in layout order, trimmed, unquoted) to
-    `<out_dir>/cleaned.tsv`. Fails when no column is kept.
+    `<out_dir>/cleaned.tsv`. Fails when no column is kept. The parsed lines are
+    kept in memory or on local disk for the duration; the returned cleaned rows
+    are read back from the written text's source columns.
     """
     parsed = parse_lines(lines, layout).persist(StorageLevel.MEMORY_AND_DISK)
+    wide = None
     try:
         parsed.filter(~F.col("well_formed")).select("file_id", "line_no", "n_fields").write.parquet(os.path.join(out_dir, "quarantine"))
         rows = parsed.filter(F.col("well_formed") & ~F.col("is_header"))
         wide = rows.select(*fields_as_columns(layout)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            prof = profiling.profile_table(wide, list(layout.names), drop=[n for n in layout.names if n in layout.always_drop])
-            prof.write.parquet(os.path.join(out_dir, "profile"))
-        finally:
-            wide.unpersist()
+        prof = profiling.profile_table(wide, list(layout.names), drop=[n for n in layout.names if n in layout.always_drop])
+        prof.write.parquet(os.path.join(out_dir, "profile"))
+        prof = spark.read.parquet(os.path.join(out_dir, "profile"))
+        kept = [r["column_name"] for r in prof.filter("keep").orderBy("position").collect()]
+        if not kept:
+            raise ValueError("cleaning keeps no column")
+        write_delimited_file(wide.select(*kept), os.path.join(out_dir, "cleaned.tsv"), single_file=True)
     finally:
+        if wide is not None:
+            wide.unpersist()
         parsed.unpersist()
-    prof = spark.read.parquet(os.path.join(out_dir, "profile"))
-    kept = [r["column_name"] for r in prof.filter("keep").orderBy("position").collect()]
-    if not kept:
-        raise ValueError("cleaning keeps no column")
     cleaned = data_rows(lines, layout).select(*fields_as_columns(layout, kept))
-    write_delimited_file(cleaned, os.path.join(out_dir, "cleaned.tsv"), single_file=True)
     return prof, cleaned
 
 

@@ -130,7 +130,12 @@ def group_stats(df: DataFrame, candidates: Sequence[Candidate], by: Sequence[str
 
 def candidate_scores(df: DataFrame, candidates: Sequence[Candidate], by: Sequence[str] = ()) -> DataFrame:
     """Per candidate: holds, min_purity and peak_ratio as (by..., cid, holds, min_purity, peak_ratio)."""
-    gs = group_stats(df, candidates, by)
+    return scores_from_pairs(pair_counts(df, candidates, by), by)
+
+
+def scores_from_pairs(pc: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Candidate scores from a pair-count table (by..., cid, x, b, n)."""
+    gs = pc.groupBy(*by, "cid", "x").agg(F.sum("n").alias("n"), F.max("n").alias("m"), F.count(F.lit(1)).alias("k"))
     return gs.groupBy(*by, "cid").agg(
         (F.max("k") == 1).alias("holds"),
         F.min(F.col("m") / F.col("n")).alias("min_purity"),
@@ -253,6 +258,12 @@ def _distinct_values(df: DataFrame, candidates: Sequence[Candidate], deltas: Seq
     return fan.select(*by, "cid", "dl", "x", F.coalesce(F.col("b"), F.lit("")).alias("b")).distinct()
 
 
+def values_from_pairs(pc: DataFrame, deltas: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
+    """Distinct (by..., cid, dl, x, b) with NULL read as '', from a pair-count table; dl is each candidate's delta."""
+    dl = F.element_at(F.array(*[F.lit(int(d)) for d in deltas]), F.col("cid") + 1)
+    return pc.select(*by, "cid", dl.alias("dl"), "x", F.coalesce(F.col("b"), F.lit("")).alias("b")).distinct()
+
+
 def group_distances(df: DataFrame, candidates: Sequence[Candidate], deltas: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
     """Capped distance of every determinant group: (by..., cid, x, dl, distance).
 
@@ -355,7 +366,7 @@ def group_distances_of_values(values: DataFrame, used_deltas: Sequence[int], by:
     return out
 
 
-def delta_distances(df: DataFrame, candidates: Sequence[Candidate], deltas: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
+def delta_distances(df: DataFrame, candidates: Sequence[Candidate], deltas: Sequence[int], by: Sequence[str] = (), pairs: DataFrame | None = None) -> DataFrame:
     """Per candidate: the largest capped group distance, as (by..., cid, distance).
 
     Runs in two steps over the persisted distinct (group, value) pairs. The
@@ -365,7 +376,8 @@ def delta_distances(df: DataFrame, candidates: Sequence[Candidate], deltas: Sequ
     it at delta + 1. Only the groups of the remaining candidates that have two
     or more values go through the exact pair count of `group_distances`.
     The per-candidate summary is one row per candidate (and `by` value); cell
-    values never leave the executors.
+    values never leave the executors. `pairs`, a pair-count table of the same
+    candidates, saves the fan-out when it is already at hand.
     """
     spark = df.sparkSession
     out_schema = T.StructType(
@@ -374,7 +386,8 @@ def delta_distances(df: DataFrame, candidates: Sequence[Candidate], deltas: Sequ
     if not candidates:
         return spark.createDataFrame([], out_schema)
     key = [*by, "cid", "x"]
-    values = _distinct_values(df, candidates, deltas, by).persist(StorageLevel.MEMORY_AND_DISK)
+    source = values_from_pairs(pairs, deltas, by) if pairs is not None else _distinct_values(df, candidates, deltas, by)
+    values = source.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         groups = values.groupBy(*key, "dl").agg(
             F.count(F.lit(1)).alias("k"), (F.max(F.length("b")) - F.min(F.length("b"))).alias("spread")

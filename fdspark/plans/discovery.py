@@ -201,6 +201,7 @@ def discover_dependencies(
     max_lhs = max(0, min(max_lhs, len(columns) - 1))
     base = M.weighted_rows(df.select(*[col(c) for c in columns]), columns).persist(StorageLevel.MEMORY_AND_DISK)
     screener: Screen | None = None
+    shared: _SharedScores | None = None
     try:
         n_distinct = base.count()
         single = len(all_candidates(columns, max_lhs)) <= SINGLE_PASS_LIMIT
@@ -210,28 +211,57 @@ def discover_dependencies(
         if n_distinct == 0 or max_lhs == 0:
             return spark.createDataFrame([], RESULT_SCHEMA)
         found_exact = Found()
+        if single:
+            # One fan-out for every kind: pair counts of all candidates, kept for this call.
+            shared = _SharedScores(base, all_candidates(columns, max_lhs))
         if exact:
-            exact_found = _search_exact(base, columns, max_lhs, single, screener, screen)
+            exact_found = _search_exact(base, columns, max_lhs, single, screener, screen, shared)
             for c in exact_found:
                 found_exact.add(*c)
             rows += _rows("exact", [(c, 1.0, 0) for c in exact_found])
         if tau is not None:
-            rows += _rows("soft", [(c, s, None) for c, s in _search_soft(base, columns, max_lhs, tau, measure, single, found_exact)])
+            rows += _rows("soft", [(c, s, None) for c, s in _search_soft(base, columns, max_lhs, tau, measure, single, found_exact, shared)])
         if delta is not None:
-            rows += _rows("delta", [(c, None, d) for c, d in _search_delta(base, columns, max_lhs, int(delta), single, found_exact if exact else None, screener, screen)])
+            rows += _rows("delta", [(c, None, d) for c, d in _search_delta(base, columns, max_lhs, int(delta), single, found_exact if exact else None, screener, screen, shared)])
         return spark.createDataFrame(rows, RESULT_SCHEMA)
     finally:
+        if shared is not None:
+            shared.close()
         base.unpersist()
         if screener is not None:
             screener.close()
 
 
-def _search_exact(base: DataFrame, columns, max_lhs, single, screener, screen) -> list[Candidate]:
-    injective = M.hash_injective_columns(base, columns)
+class _SharedScores:
+    """Pair counts of a whole small lattice, computed once and shared by the three searches."""
+
+    def __init__(self, base: DataFrame, cands: list[Candidate]):
+        self.cands = cands
+        self.pairs = M.pair_counts(base, cands).persist(StorageLevel.MEMORY_AND_DISK)
+        self._scores: dict[Candidate, tuple[bool, float, float]] | None = None
+
+    def scores(self) -> dict[Candidate, tuple[bool, float, float]]:
+        if self._scores is None:
+            self._scores = {
+                self.cands[r["cid"]]: (bool(r["holds"]), float(r["min_purity"]), float(r["peak_ratio"]))
+                for r in M.scores_from_pairs(self.pairs).collect()
+            }
+        return self._scores
+
+    def distances(self, delta: int) -> dict[Candidate, int]:
+        rows = M.delta_distances(self.pairs, self.cands, [delta] * len(self.cands), pairs=self.pairs).collect()
+        return {self.cands[r["cid"]]: int(r["distance"]) for r in rows}
+
+    def close(self) -> None:
+        self.pairs.unpersist()
+
+
+def _search_exact(base: DataFrame, columns, max_lhs, single, screener, screen, shared=None) -> list[Candidate]:
     if single:
         cands = all_candidates(columns, max_lhs)
-        holds = _exact_holds(base, cands, injective)
-        return minimal([c for c in cands if c in holds])
+        scores = shared.scores()
+        return minimal([c for c in cands if c in scores and scores[c][0]])
+    injective = M.hash_injective_columns(base, columns)
     found = Found()
     out: list[Candidate] = []
     for depth in range(1, max_lhs + 1):
@@ -246,7 +276,7 @@ def _search_exact(base: DataFrame, columns, max_lhs, single, screener, screen) -
     return out
 
 
-def _search_soft(base: DataFrame, columns, max_lhs, tau, measure, single, found_exact: Found) -> list[tuple[Candidate, float]]:
+def _search_soft(base: DataFrame, columns, max_lhs, tau, measure, single, found_exact: Found, shared=None) -> list[tuple[Candidate, float]]:
     idx = 1 if measure == "min_purity" else 2
 
     def is_soft(v) -> bool:
@@ -254,7 +284,7 @@ def _search_soft(base: DataFrame, columns, max_lhs, tau, measure, single, found_
 
     if single:
         cands = all_candidates(columns, max_lhs)
-        scores = _scores(base, cands)
+        scores = shared.scores()
         soft = [c for c in cands if c in scores and is_soft(scores[c])]
         return [(c, scores[c][idx]) for c in minimal(soft)]
     found = Found()
@@ -276,10 +306,10 @@ def _search_soft(base: DataFrame, columns, max_lhs, tau, measure, single, found_
     return out
 
 
-def _search_delta(base: DataFrame, columns, max_lhs, delta, single, found_exact: Found | None, screener, screen) -> list[tuple[Candidate, int]]:
+def _search_delta(base: DataFrame, columns, max_lhs, delta, single, found_exact: Found | None, screener, screen, shared=None) -> list[tuple[Candidate, int]]:
     if single:
         cands = all_candidates(columns, max_lhs)
-        dist = _distances(base, cands, delta)
+        dist = shared.distances(delta)
         qual = [c for c in cands if c in dist and dist[c] <= delta]
         mins = minimal(qual)
         if found_exact is not None:

@@ -43,7 +43,7 @@ def _bad_values(df: DataFrame) -> DataFrame:
     cond = None
     for c in df.columns:
         v = col(c).cast("string")
-        term = F.coalesce(v.rlike("[\\t\\n\\r]"), F.lit(False))
+        term = F.coalesce(v.contains("\t") | v.contains("\n") | v.contains("\r"), F.lit(False))
         cond = term if cond is None else cond | term
     return df.filter(cond) if cond is not None else df.limit(0)
 
