@@ -46,6 +46,8 @@ SINGLE_PASS_LIMIT = 512
 # Determinants per exact pass and candidates per scoring pass; keeps plans and generated code small.
 EXACT_BATCH = 128
 SCORE_BATCH = 256
+# Determinants per pass on a sample: samples are small, so fewer, larger passes cost less.
+SCREEN_BATCH = 512
 # Screen a level on samples only when it has at least this many candidates,
 # and use only samples expected to hold at least this many rows.
 SCREEN_MIN_CANDIDATES = 200
@@ -93,7 +95,7 @@ def _refuted(sample: DataFrame, cands: list[Candidate]) -> set[Candidate]:
     by_lhs: dict[tuple[str, ...], list[Candidate]] = {}
     for c in cands:
         by_lhs.setdefault(c[0], []).append(c)
-    for chunk in _batches(list(by_lhs.values()), EXACT_BATCH):
+    for chunk in _batches(list(by_lhs.values()), SCREEN_BATCH):
         batch = [c for g in chunk for c in g]
         out |= {batch[r["cid"]] for r in M.exact_refutations(sample, batch).collect() if r["refuted"]}
     return out
