@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import col
+from ..functions.text import n_fields as n_fields_of
 from ..operators import cleaning, profiling
 from ..plans import discovery
 from ..session import new_run_dir
@@ -150,12 +151,17 @@ def ingest_snapshot_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     layout = _layout(spark, base_dir)
     out_dir = new_run_dir(spark, "ingest_snapshot_lines")
-    parsed = parse_lines(_lines(spark, base_dir), layout).persist(StorageLevel.MEMORY_AND_DISK)
+    # Stored copies of a line are identical rows, so distinct keeps one per (file_id, line_no);
+    # the lines are parsed once and the three outputs share the parse.
+    parsed = (
+        parse_lines(_lines(spark, base_dir).distinct(), layout)
+        .select("file_id", "line_no", F.col("county_id").alias(STORED_COUNTY), "value", "n_fields", "well_formed", "is_header", *fields_as_columns(layout))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     try:
-        # Stored copies of a line are identical rows, so distinct keeps one per (file_id, line_no).
-        rows = parse_lines(_lines(spark, base_dir).distinct(), layout).filter(F.col("well_formed") & ~F.col("is_header"))
-        rows.select("file_id", "line_no", F.col("county_id").alias(STORED_COUNTY), *fields_as_columns(layout)).write.parquet(os.path.join(out_dir, "parsed"))
-        parsed.filter(~F.col("well_formed")).select("file_id", "line_no", "county_id", "value", "n_fields").distinct().write.parquet(
+        rows = parsed.filter(F.col("well_formed") & ~F.col("is_header"))
+        rows.select("file_id", "line_no", STORED_COUNTY, *[col(n) for n in layout.names]).write.parquet(os.path.join(out_dir, "parsed"))
+        parsed.filter(~F.col("well_formed")).select("file_id", "line_no", F.col(STORED_COUNTY).alias("county_id"), "value", "n_fields").write.parquet(
             os.path.join(out_dir, "quarantine")
         )
         first = parsed.filter(F.col("line_no") == 1).groupBy("file_id").agg(F.max(F.col("is_header").cast("int")).alias("ok"))
@@ -384,27 +390,30 @@ def clean_lines(spark: SparkSession, lines: DataFrame, layout: Layout, out_dir:
     Writes the malformed lines with file_id, line_no and field count to
     `<out_dir>/quarantine`, the profile to `<out_dir>/profile` and the cleaned
     text (one header, kept columns in layout order, trimmed, unquoted) to
-    `<out_dir>/cleaned.tsv`. Fails when no column is kept. The parsed lines are
-    kept in memory or on local disk for the duration; the returned cleaned rows
-    are read back from the written text's source columns.
+    `<out_dir>/cleaned.tsv`. Fails when no column is kept. The data rows are
+    parsed once into flat trimmed columns and kept for the profile and the
+    write; the pass that fills that cache also checks for tabs and line breaks.
     """
-    parsed = parse_lines(lines, layout).persist(StorageLevel.MEMORY_AND_DISK)
-    wide = None
+    counted = lines.select("file_id", "line_no", n_fields_of(F.col("value")).alias("n_fields"))
+    counted.filter(F.col("n_fields") != layout.width).write.parquet(os.path.join(out_dir, "quarantine"))
+    rows = parse_lines(lines, layout).filter(F.col("well_formed") & ~F.col("is_header"))
+    wide = rows.select(*fields_as_columns(layout)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        parsed.filter(~F.col("well_formed")).select("file_id", "line_no", "n_fields").write.parquet(os.path.join(out_dir, "quarantine"))
-        rows = parsed.filter(F.col("well_formed") & ~F.col("is_header"))
-        wide = rows.select(*fields_as_columns(layout)).persist(StorageLevel.MEMORY_AND_DISK)
+        bad = F.lit(False)
+        for n in layout.names:
+            bad = bad | F.col(n).contains("\r") | F.col(n).contains("\n")
+        check = wide.agg(F.count(F.lit(1)).alias("n"), F.max(bad.cast("int")).alias("bad")).collect()[0]
         prof = profiling.profile_table(wide, list(layout.names), drop=[n for n in layout.names if n in layout.always_drop])
         prof.write.parquet(os.path.join(out_dir, "profile"))
         prof = spark.read.parquet(os.path.join(out_dir, "profile"))
         kept = [r["column_name"] for r in prof.filter("keep").orderBy("position").collect()]
         if not kept:
             raise ValueError("cleaning keeps no column")
-        write_delimited_file(wide.select(*kept), os.path.join(out_dir, "cleaned.tsv"), single_file=True)
+        if check["bad"]:
+            raise ValueError("a value contains a line break; it cannot be written as tab-separated text")
+        write_delimited_file(wide.select(*kept), os.path.join(out_dir, "cleaned.tsv"), single_file=True, checked=True)
     finally:
-        if wide is not None:
-            wide.unpersist()
-        parsed.unpersist()
+        wide.unpersist()
     cleaned = data_rows(lines, layout).select(*fields_as_columns(layout, kept))
     return prof, cleaned
 

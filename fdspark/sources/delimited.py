@@ -48,15 +48,16 @@ def _bad_values(df: DataFrame) -> DataFrame:
     return df.filter(cond) if cond is not None else df.limit(0)
 
 
-def write_delimited_file(df: DataFrame, path: str, single_file: bool = True) -> None:
+def write_delimited_file(df: DataFrame, path: str, single_file: bool = True, checked: bool = False) -> None:
     """Write df as unquoted tab-separated text with one header line of its column names.
 
     Values are written as text, untrimmed, NULL as ''. Fails when a value holds
     a tab or a line break. With `single_file` the lines are gathered into one
     partition at the write (the formatting before it stays parallel) and the
     header is sorted first; otherwise each partition writes its own part file.
+    `checked` skips the tab and line-break scan when the caller has made it.
     """
-    if _bad_values(df).limit(1).count() > 0:
+    if not checked and _bad_values(df).limit(1).count() > 0:
         raise ValueError("a value contains a tab or a line break; it cannot be written as tab-separated text")
     spark = df.sparkSession
     header = spark.createDataFrame([(0, TAB.join(df.columns))], "__o int, value string")

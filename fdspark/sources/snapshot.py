@@ -80,9 +80,9 @@ def data_rows(lines: DataFrame, layout: Layout) -> DataFrame:
 
 
 def fields_as_columns(layout: Layout, names: list[str] | None = None, source: str = "trimmed") -> list[Column]:
-    """Columns named by the layout, taken by position from an array of fields."""
+    """Columns named by the layout, taken by position from an array of fields (NULL past a short line)."""
     wanted = layout.names if names is None else names
-    return [F.col(source).getItem(layout.position(n)).alias(n) for n in wanted]
+    return [F.get(F.col(source), layout.position(n)).alias(n) for n in wanted]
 
 
 def fields_as_map(layout: Layout, source: str = "trimmed") -> Column:

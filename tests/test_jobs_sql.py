@@ -39,3 +39,16 @@ def test_job_matches_sql(spark, folder, job, sql):
     base = data_dir(folder)
     con = duck(base)
     assert rows_of(job(spark, base)) == sql_rows(con, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_profile_counts_agree_with_sql(spark, folder):
+    base = data_dir(folder)
+    con = duck(base)
+    prof = {r["column_name"]: r for r in ext.profile_table(spark, base).collect()}
+    distinct = {c: n for _, c, n in con.sql(ext.DISTINCT_COUNTS_SQL).fetchall()}
+    blanks = {c: n for _, c, n in con.sql(ext.BLANK_COUNTS_SQL).fetchall()}
+    n_rows = con.sql("SELECT COUNT(*) FROM voter_extract").fetchall()[0][0]
+    assert {c: r["n_distinct"] for c, r in prof.items()} == distinct
+    assert {c: r["n_blank"] for c, r in prof.items()} == blanks
+    assert all(r["n_rows"] == n_rows for r in prof.values())
