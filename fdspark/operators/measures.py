@@ -171,7 +171,7 @@ def _value_hash(c: Column) -> Column:
     return F.when(c.isNotNull(), F.xxhash64(c)).otherwise(F.lit(NULL_HASH))
 
 
-def exact_refutations(df: DataFrame, candidates: Sequence[Candidate], by: Sequence[str] = ()) -> DataFrame:
+def exact_refutations(df: DataFrame, candidates: Sequence[Candidate], by: Sequence[str] = (), small_group: int | None = None) -> DataFrame:
     """A cheap pass that proves violations: (by..., cid, refuted).
 
     Candidates that share a determinant share its fan-out record: rows are
@@ -182,6 +182,10 @@ def exact_refutations(df: DataFrame, candidates: Sequence[Candidate], by: Sequen
     `refuted` is exact; equal hashes say "pure" exactly when the dependent's
     hashes are collision-free (see hash_injective_columns), and otherwise
     `exact_verdicts` confirms by counting values.
+
+    With `small_group`, a second flag `small_impure` says whether some group
+    with fewer than that many rows holds two values; such a candidate's
+    min_purity is at most (n - 1) / n, which bounds soft searches.
     """
     spark = df.sparkSession
     types = _types(df)
@@ -196,23 +200,30 @@ def exact_refutations(df: DataFrame, candidates: Sequence[Candidate], by: Sequen
         for lhs, d in dets.items()
     ]
     hashed = [_value_hash(_as_text(col(c), types[c])).alias(ref[c]) for c in rhs_cols]
-    fan = df.select(*[col(c) for c in by], *hashed, F.inline(F.array(*elems)))
-    aggs = []
+    fan = df.select(*[col(c) for c in by], _weight(df).alias(WEIGHT), *hashed, F.inline(F.array(*elems)))
+    aggs = [F.sum(WEIGHT).alias("__n")] if small_group is not None else []
     for c in rhs_cols:
         aggs += [F.min(ref[c]).alias(f"{ref[c]}_lo"), F.max(ref[c]).alias(f"{ref[c]}_hi")]
     groups = fan.groupBy(*by, "did", "x").agg(*aggs)
-    per_det = groups.groupBy(*by, "did").agg(
-        *[F.min((F.col(f"{ref[c]}_lo") == F.col(f"{ref[c]}_hi")).cast("int")).alias(ref[c]) for c in rhs_cols]
-    )
+    det_aggs = [F.min((F.col(f"{ref[c]}_lo") == F.col(f"{ref[c]}_hi")).cast("int")).alias(ref[c]) for c in rhs_cols]
+    if small_group is not None:
+        det_aggs += [
+            F.max(((F.col(f"{ref[c]}_lo") != F.col(f"{ref[c]}_hi")) & (F.col("__n") < small_group)).cast("int")).alias(f"{ref[c]}_s")
+            for c in rhs_cols
+        ]
+    per_det = groups.groupBy(*by, "did").agg(*det_aggs)
+    small = (lambda c: F.col(f"{ref[c]}_s")) if small_group is not None else (lambda c: F.lit(0))
     flags = per_det.select(
-        *by, "did", F.inline(F.array(*[F.struct(F.lit(j).alias("j"), F.col(ref[c]).alias("pure")) for j, c in enumerate(rhs_cols)]))
+        *by,
+        "did",
+        F.inline(F.array(*[F.struct(F.lit(j).alias("j"), F.col(ref[c]).alias("pure"), small(c).alias("small")) for j, c in enumerate(rhs_cols)])),
     )
     mapping = spark.createDataFrame(
         [(dets[tuple(lhs)], rhs_cols.index(rhs), i) for i, (lhs, rhs) in enumerate(candidates)], "did int, j int, cid int"
     )
     if len(candidates) <= BROADCAST_CANDIDATES:
         mapping = F.broadcast(mapping)
-    return flags.join(mapping, ["did", "j"]).select(*by, "cid", (F.col("pure") == 0).alias("refuted"))
+    return flags.join(mapping, ["did", "j"]).select(*by, "cid", (F.col("pure") == 0).alias("refuted"), (F.col("small") == 1).alias("small_impure"))
 
 
 def hash_injective_columns(df: DataFrame, columns: Sequence[str]) -> set[str]:

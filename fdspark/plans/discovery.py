@@ -14,6 +14,7 @@ Result schema (the Dependencies table):
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -292,9 +293,12 @@ def _search_soft(base: DataFrame, columns, max_lhs, tau, measure, single, found_
     found = Found()
     holding = Found()
     out: list[tuple[Candidate, float]] = []
+    injective = M.hash_injective_columns(base, columns) if measure == "min_purity" and tau > 0 else set()
     for depth in range(1, max_lhs + 1):
         # A superset of a holding dependency holds too, so it cannot be soft.
         cands = [c for c in found.prune(lattice_level(columns, depth)) if not found_exact.covers(*c) and not holding.covers(*c)]
+        if measure == "min_purity" and tau > 0:
+            cands = _purity_bound(base, cands, tau, injective, holding)
         scores = _scores(base, cands)
         for c in cands:
             if c not in scores:
@@ -308,6 +312,35 @@ def _search_soft(base: DataFrame, columns, max_lhs, tau, measure, single, found_
     return out
 
 
+def _purity_bound(base: DataFrame, cands: list[Candidate], tau: float, injective: set[str], holding: Found) -> list[Candidate]:
+    """Drop candidates that cannot reach min_purity >= tau, before scoring them value by value.
+
+    A group of n rows holding two values has purity at most (n - 1) / n, which
+    is below tau when n < 1 / (1 - tau). One hash pass per batch of
+    determinants finds impure groups that small; candidates with none that
+    are hash-pure everywhere hold exactly (when their dependent hashes without
+    collisions) and are recorded as holding. Only the rest are scored.
+    """
+    if tau >= 1.0:
+        return cands
+    small = int(math.ceil(1.0 / (1.0 - tau) - 1e-9))
+    keep: list[Candidate] = []
+    by_lhs: dict[tuple[str, ...], list[Candidate]] = {}
+    for c in cands:
+        by_lhs.setdefault(c[0], []).append(c)
+    for chunk in _batches(list(by_lhs.values()), EXACT_BATCH):
+        batch = [c for g in chunk for c in g]
+        for r in M.exact_refutations(base, batch, small_group=small).collect():
+            c = batch[r["cid"]]
+            if r["small_impure"]:
+                continue
+            if not r["refuted"] and c[1] in injective:
+                holding.add(*c)
+                continue
+            keep.append(c)
+    return keep
+
+
 def _search_delta(base: DataFrame, columns, max_lhs, delta, single, found_exact: Found | None, screener, screen, shared=None) -> list[tuple[Candidate, int]]:
     if single:
         cands = all_candidates(columns, max_lhs)

@@ -129,3 +129,17 @@ def test_per_partition_search_matches_separate_searches(spark):
         part = [(u, v) for gg, u, v in rows if gg == g]
         want += [(g, lhs, rhs) for _, lhs, rhs in brute_exact(part, ["u", "v"])]
     assert got == sorted(want, key=str)
+
+
+@pytest.mark.parametrize("tau", [0.75, 0.9])
+def test_level_wise_soft_search_with_purity_bound(spark, monkeypatch, tau):
+    rng = random.Random(21)
+    cols = ["c0", "c1", "c2", "c3"]
+    rows = []
+    for i in range(120):
+        a = rng.choice(["p", "q", "r"])
+        b = a + "!" if rng.random() < 0.93 else "other"
+        rows.append((a, b, rng.choice(["x", "y", None]), str(i % 7)))
+    df = table(spark, cols, rows)
+    monkeypatch.setattr(D, "SINGLE_PASS_LIMIT", 0)
+    assert found(D.discover_soft(df, tau=tau, columns=cols)) == brute_soft(rows, cols, tau)
