@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fdspark.llm import near_duplicates, packing, secrets, sharding
+from fdspark.llm import mixing, near_duplicates, packing, secrets, sharding, toxicity
 from fdspark.sources.tables import load_table
 
 
@@ -27,3 +27,20 @@ def scan_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group all documents whose sets of three-word shingles have a similarity of at least 0.85."""
     return near_duplicates.near_duplicates(load_table(spark, sf_dir, "documents"), words=3, percent=85)
+
+
+def score_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score all documents for toxicity."""
+    docs, labels = load_table(spark, sf_dir, "documents"), load_table(spark, sf_dir, "labels")
+    return toxicity.score_documents(docs, labels).drop("spans")
+
+
+# Shares of all tokens, and the growth that leaves no language with a rate below 1: only junk gives way.
+MIXTURE = {"en": 0.58, "de": 0.15, "fr": 0.145, "es": 0.105, "junk": 0.02}
+GROWTH = 1.1
+
+
+def mix_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fit how often to use each document so that languages and junk meet their target shares."""
+    docs, labels = load_table(spark, sf_dir, "documents"), load_table(spark, sf_dir, "labels")
+    return mixing.mix(docs, mixing.labelled_domains(docs, labels), MIXTURE, GROWTH)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -46,3 +46,8 @@ def numbered(df: DataFrame, group: str, order_by: list[str], number: str, rows:
         .withColumn(number, F.col("__start") + F.col("__row"))
         .drop("__bucket", "__start", "__row")
     )
+
+
+def held_out(doc_id: Column, parts: int = 5, part: int = 0) -> Column:
+    """Whether a document belongs to the part that models never learn from."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % parts == part, F.lit(False))
