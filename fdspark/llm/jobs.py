@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fdspark.llm import mixing, near_duplicates, packing, secrets, sharding, toxicity
+from fdspark.llm import language_model, mixing, near_duplicates, nearest, packing, secrets, sharding, toxicity, url_filter
 from fdspark.sources.tables import load_table
 
 
@@ -44,3 +44,19 @@ def mix_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit how often to use each document so that languages and junk meet their target shares."""
     docs, labels = load_table(spark, sf_dir, "documents"), load_table(spark, sf_dir, "labels")
     return mixing.mix(docs, mixing.labelled_domains(docs, labels), MIXTURE, GROWTH)
+
+
+def judge_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Judge the urls of all pages by site rules and by the names of their hosts."""
+    blocked, allowed = ["net/", "example.com/de/"], ["example.net/en/", "org/fr/"]
+    return url_filter.judge_urls(load_table(spark, sf_dir, "pages"), blocked, allowed)
+
+
+def search_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest inner product."""
+    return nearest.top_products(nearest.scaled(load_table(spark, sf_dir, "embeddings")))
+
+
+def score_language(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score all documents with the language model."""
+    return language_model.score_texts(load_table(spark, sf_dir, "documents"))
