@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 import itertools
 import os
+import struct
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -29,12 +30,12 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-class WordEncoder:
-    """Token ids of texts as little-endian unsigned 32-bit integers, remembered word by word.
+class WordEncoder(dict):
+    """Token ids of words as little-endian unsigned 32-bit integers, encoded when first asked for.
 
     For byte-level tokenizers that lower-case, drop white space, never merge across it
-    and never merge letters with punctuation. At most `remembered` words are kept;
-    rarer ones are encoded anew in each batch.
+    and never merge letters with punctuation. At most `remembered` words are kept, and as
+    many parts of words; others are encoded anew each time.
     """
 
     PUNCTUATION = ".,;:!?*$%&#"
@@ -42,40 +43,35 @@ class WordEncoder:
     def __init__(self, path: str, remembered: int = 400_000):
         from tokenizers import Tokenizer
 
+        super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_file(path)
         self.remembered = remembered
-        self.words: dict[str, bytes] = {"": b""}
         self.parts: dict[str, bytes] = {"": b""}
 
-    def _encode_part(self, part: str) -> bytes:
+    def _part(self, part: str) -> bytes:
         ids = self.parts.get(part)
         if ids is None:
             if part.isascii() and part.isalpha():  # one run of letters, which the model alone can encode
                 tokens = [t.id for t in self.tokenizer.model.tokenize(part)]
             else:
                 tokens = self.tokenizer.encode(part, add_special_tokens=False).ids
-            ids = np.array(tokens, dtype="<u4").tobytes()
+            ids = struct.pack(f"<{len(tokens)}I", *tokens)
             if len(self.parts) < self.remembered:
                 self.parts[part] = ids
         return ids
 
-    def _encode_word(self, word: str) -> bytes:
+    def __missing__(self, word: str) -> bytes:
         letters = word.rstrip(self.PUNCTUATION)
         if letters.isascii() and letters.isalpha():
-            return self._encode_part(letters.lower()) + self._encode_part(word[len(letters) :])
-        return self._encode_part(word)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        words = set(itertools.chain.from_iterable(split))
-        lookup = self.words
-        if new := words.difference(lookup):
-            fresh = {w: self._encode_word(w) for w in new}
-            if len(lookup) + len(fresh) <= self.remembered:
-                lookup.update(fresh)
-            else:
-                lookup = {w: lookup[w] for w in words if w in lookup} | fresh
-        return [b"".join([lookup[w] for w in words]) for words in split]
+            ids = self._part(letters.lower()) + self._part(word[len(letters) :])
+        else:
+            ids = self._part(word)
+        if len(self) < self.remembered:
+            self[word] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @functools.cache
@@ -93,10 +89,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = encoder(tokenizer).encode
         for batch in batches:
             for at in range(0, batch.num_rows, texts_at_once):
                 part = batch.slice(at, texts_at_once)
-                encoded = encoder(tokenizer).encode([t or "" for t in part.column(1).to_pylist()])
+                encoded = [encode(t or "") for t in part.column(1).to_pylist()]
                 rows = [
                     (doc_id, start // capacity, start, (ids + end)[4 * start : 4 * (start + capacity)])
                     for doc_id, ids in zip(part.column(0).to_pylist(), encoded)

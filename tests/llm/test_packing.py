@@ -20,7 +20,7 @@ def test_word_encoder_equals_the_tokenizer():
     for remembered in (0, 3, 1000):
         encoder = WordEncoder(default_tokenizer(), remembered)
         for _ in range(2):
-            got = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)]
+            got = [np.frombuffer(ids, "<u4").tolist() for ids in map(encoder.encode, texts)]
             assert got == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
