@@ -138,6 +138,8 @@ def project_by_mask(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = profiling.profile_counts(ve, data).collect()
     n_rows = ve.count()
     keep = [r["column_name"] for r in sorted(counts, key=lambda r: r["position"]) if r["n_distinct"] != 1 and r["n_distinct"] != n_rows]
+    if not keep:
+        raise ValueError("no column is kept")
     kept = cleaning.project_by_mask(ve.select(EXTRACT_KEY, *data), [EXTRACT_KEY, *keep])
     return profiling.long_form(kept, keep, [EXTRACT_KEY]).select(EXTRACT_KEY, "column_name", "value")
 

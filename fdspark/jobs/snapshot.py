@@ -309,8 +309,10 @@ def code_label_pairs_one_to_one(spark: SparkSession, base_dir: str) -> DataFrame
     layout = _layout(spark, base_dir)
     rows = data_rows(_lines(spark, base_dir), layout)
     pairs = _data_pairs(rows, layout, code_label_pairs(layout))
-    out = profiling.pair_cardinalities(pairs, ["code_field", "label_field"])
-    return out.select("code_field", "label_field", "n_codes", "n_labels", "n_pairs", "one_to_one")
+    out = profiling.pair_cardinalities(pairs, ["code_field", "label_field"]).drop("one_to_one")
+    out = _for_each(spark, ["code_field", "label_field"], code_label_pairs(layout), out)
+    one_to_one = (F.col("n_codes") == F.col("n_pairs")) & (F.col("n_labels") == F.col("n_pairs"))
+    return out.select("code_field", "label_field", "n_codes", "n_labels", "n_pairs", one_to_one.alias("one_to_one"))
 
 
 def frequency_mapping(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -347,7 +349,13 @@ def mapping_mismatches_code_pairs(spark: SparkSession, base_dir: str) -> DataFra
     rows = data_rows(_lines(spark, base_dir), layout)
     pairs = _data_pairs(rows, layout, code_label_pairs(layout))
     mapping = profiling.frequency_mapping(pairs.drop("label_field"), ["code_field"])
-    return _mismatches_by_pair(pairs, mapping)
+    return _for_each(spark, ["code_field", "label_field"], code_label_pairs(layout), _mismatches_by_pair(pairs, mapping))
+
+
+def _for_each(spark: SparkSession, keys: list[str], wanted: list[tuple[str, ...]], counts: DataFrame) -> DataFrame:
+    """One row for each wanted key, with counts of 0 where the data had no row for it."""
+    table = spark.createDataFrame(wanted, ", ".join(f"{k} string" for k in keys))  # as long as the layout at most
+    return F.broadcast(table).join(counts, keys, "left").na.fill(0).select(*counts.columns)
 
 
 def _mismatches_by_pair(pairs: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -372,11 +380,12 @@ def code_label_conformance(spark: SparkSession, base_dir: str) -> DataFrame:
     codes = labels.select(F.col("field_name").alias("code_field"), "code").distinct().withColumn("listed", F.lit(True))
     listed_pairs = labels.select(F.col("field_name").alias("code_field"), "code", "label").distinct().withColumn("match", F.lit(True))
     joined = counted.join(codes, ["code_field", "code"], "left").join(listed_pairs, ["code_field", "code", "label"], "left")
-    return joined.groupBy(F.col("code_field").alias("field_name")).agg(
+    per_field = joined.groupBy(F.col("code_field").alias("field_name")).agg(
         F.sum("c").alias("n_rows"),
         F.coalesce(F.sum(F.when(F.col("listed").isNull(), F.col("c"))), F.lit(0)).cast("long").alias("n_unknown_code"),
         F.coalesce(F.sum(F.when(F.col("listed") & F.col("match").isNull(), F.col("c"))), F.lit(0)).cast("long").alias("n_wrong_label"),
     )
+    return _for_each(spark, ["field_name"], [(f,) for f, _ in pairs], per_field)
 
 
 # ---------------------------------------------------------------------------
@@ -389,8 +398,9 @@ def clean_lines(spark: SparkSession, lines: DataFrame, layout: Layout, out_dir:
 
     Writes the malformed lines with file_id, line_no and field count to
     `<out_dir>/quarantine`, the profile to `<out_dir>/profile` and the cleaned
-    text (one header, kept columns in layout order, trimmed, unquoted) to
-    `<out_dir>/cleaned.tsv`. Fails when no column is kept. The data rows are
+    text (kept columns in layout order, trimmed, unquoted) to part files in
+    `<out_dir>/cleaned.tsv`, of which the first starts with the only header. Fails when no
+    column is kept, or when a kept one has a value with a line break. The data rows are
     parsed once into flat trimmed columns and kept for the profile and the
     write; the pass that fills that cache also checks for tabs and line breaks.
     """
@@ -399,19 +409,17 @@ def clean_lines(spark: SparkSession, lines: DataFrame, layout: Layout, out_dir:
     rows = parse_lines(lines, layout).filter(F.col("well_formed") & ~F.col("is_header"))
     wide = rows.select(*fields_as_columns(layout)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        bad = F.lit(False)
-        for n in layout.names:
-            bad = bad | F.col(n).contains("\r") | F.col(n).contains("\n")
-        check = wide.agg(F.count(F.lit(1)).alias("n"), F.max(bad.cast("int")).alias("bad")).collect()[0]
+        broken = [F.max((F.col(n).contains("\r") | F.col(n).contains("\n")).cast("int")).alias(n) for n in layout.names]
+        check = wide.agg(*broken).collect()[0]
         prof = profiling.profile_table(wide, list(layout.names), drop=[n for n in layout.names if n in layout.always_drop])
         prof.write.parquet(os.path.join(out_dir, "profile"))
         prof = spark.read.parquet(os.path.join(out_dir, "profile"))
         kept = [r["column_name"] for r in prof.filter("keep").orderBy("position").collect()]
         if not kept:
             raise ValueError("cleaning keeps no column")
-        if check["bad"]:
+        if any(check[n] for n in kept):
             raise ValueError("a value contains a line break; it cannot be written as tab-separated text")
-        write_delimited_file(wide.select(*kept), os.path.join(out_dir, "cleaned.tsv"), single_file=True, checked=True)
+        write_delimited_file(wide.select(*kept), os.path.join(out_dir, "cleaned.tsv"), single_file=False, checked=True)
     finally:
         wide.unpersist()
     cleaned = data_rows(lines, layout).select(*fields_as_columns(layout, kept))

@@ -1,7 +1,7 @@
 """Streaming jobs over snapshot lines: ingest, quarantine, running counts and dependency monitors.
 
-Each job streams the stored snapshot_lines file of a data folder (as if it had
-just landed), runs the stream until everything available is processed, and
+Each job streams the stored snapshot_lines table of a data folder, one file or a
+folder of part files (as if it had just landed), runs the stream until everything available is processed, and
 returns the result read from its sink. Checkpoints and sinks live below the
 shared folder under a name derived from the input, so running a job again
 resumes from its checkpoint instead of reprocessing old lines.
@@ -9,6 +9,7 @@ resumes from its checkpoint instead of reprocessing old lines.
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,25 +20,24 @@ from ..plans.candidates import all_candidates, minimal
 from ..plans.checks import valid_checks
 from ..session import job_dir
 from ..sources.snapshot import Layout, load_layout, parse_lines
-from ..sources.tables import SEARCHED_COLUMNS, load_table
+from ..sources.tables import SEARCHED_COLUMNS, load_table, table_path
 from ..streaming import snapshot_stream as S
 
 SNAPSHOT_WIDTH = 90
-LINES_GLOB = "snapshot_lines.parquet"
 # Bumped when a job's sink layout changes, so old checkpoints are not resumed.
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 
 
 def _layout(spark: SparkSession, base_dir: str) -> Layout:
     return load_layout(load_table(spark, base_dir, "layout_fields"))
 
 
-def _paths(spark: SparkSession, job: str, base_dir: str) -> str:
-    return os.path.join(job_dir(spark, job), STATE_VERSION, S.stream_key(base_dir, LINES_GLOB))
+def _paths(spark: SparkSession, job: str, base_dir: str, request: str = "") -> str:
+    return os.path.join(job_dir(spark, job), STATE_VERSION, S.stream_key(table_path(base_dir, "snapshot_lines"), request))
 
 
 def _stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.read_line_stream(spark, base_dir, LINES_GLOB)
+    return S.read_line_stream(spark, table_path(base_dir, "snapshot_lines"))
 
 
 def stream_ingest_snapshot_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -86,16 +86,19 @@ def stream_value_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_dependency_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether each valid requested dependency still holds over the streamed data lines, and how many groups break it.
 
-    The state is one (min, max) of the dependent per request and determinant
-    group; a group breaks the request when they differ.
+    The state is one (min, max) of the dependent per requested dependency and
+    determinant group; a group breaks the request when they differ. State is kept per
+    set of requested dependencies: a changed set reads the lines again, and requests that
+    name the same dependency share its state.
     """
     layout = _layout(spark, base_dir)
     checks = valid_checks(load_table(spark, base_dir, "dependency_checks"), layout.names)
-    root = _paths(spark, "stream_dependency_monitor", base_dir)
+    wanted = sorted({(tuple(c.lhs), c.rhs) for c in checks})
+    root = _paths(spark, "stream_dependency_monitor", base_dir, json.dumps(wanted))
     table = os.path.join(root, "groups")
-    ids = spark.createDataFrame([(i, c.check_id) for i, c in enumerate(checks)], "did int, check_id long")
+    ids = spark.createDataFrame([(wanted.index((tuple(c.lhs), c.rhs)), c.check_id) for c in checks], "did int, check_id long")
     if checks:
-        ranges = _check_ranges(_stream(spark, base_dir), layout, checks)
+        ranges = _check_ranges(_stream(spark, base_dir), layout, wanted)
         q = S.start_aggregate(ranges, table, os.path.join(root, "ckpt"))
         S.run_to_end(q)
     schema = T.StructType([T.StructField("did", T.IntegerType()), T.StructField("x", T.ArrayType(T.StringType())), T.StructField("lo", T.StringType()), T.StructField("hi", T.StringType())])
@@ -110,16 +113,16 @@ def stream_dependency_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _check_ranges(lines: DataFrame, layout: Layout, checks) -> DataFrame:
+def _check_ranges(lines: DataFrame, layout: Layout, wanted: list[tuple[tuple[str, ...], str]]) -> DataFrame:
     parsed = parse_lines(lines, layout).filter(F.col("well_formed") & ~F.col("is_header"))
     t = F.col("trimmed")
     elems = [
         F.struct(
             F.lit(i).alias("did"),
-            F.array(*[t.getItem(layout.position(n)) for n in c.lhs]).alias("x"),
-            t.getItem(layout.position(c.rhs)).alias("b"),
+            F.array(*[t.getItem(layout.position(n)) for n in lhs]).alias("x"),
+            t.getItem(layout.position(rhs)).alias("b"),
         )
-        for i, c in enumerate(checks)
+        for i, (lhs, rhs) in enumerate(wanted)
     ]
     return parsed.select(F.inline(F.array(*elems))).groupBy("did", "x").agg(F.min("b").alias("lo"), F.max("b").alias("hi"))
 
@@ -147,12 +150,14 @@ def incremental_exact_discovery(spark: SparkSession, base_dir: str) -> DataFrame
     cand_rows = [(i, dets[lhs], cols.index(rhs)) for i, (lhs, rhs) in enumerate(cands)]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         checks = [
             F.when((F.col("did") == d) & (F.col(f"lo{j}") != F.col(f"hi{j}")), F.lit(i)) for i, d, j in cand_rows
         ]
         newly = batch.select(F.explode(F.filter(F.array(*checks), lambda c: c.isNotNull())).alias("cid")).distinct()
         newly.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(broken_table)
         seen = batch.limit(1).count() > 0
+        batch.unpersist()
         batch.sparkSession.createDataFrame([(batch_id, seen)], "batch_id long, seen boolean").write.mode("append").parquet(seen_table)
         spark_ = batch.sparkSession
         broken = {r["cid"] for r in spark_.read.parquet(broken_table).select("cid").distinct().collect()}
@@ -163,10 +168,11 @@ def incremental_exact_discovery(spark: SparkSession, base_dir: str) -> DataFrame
 
     w = ranges.writeStream.outputMode("update").option("checkpointLocation", os.path.join(root, "ckpt")).foreachBatch(publish)
     S.run_to_end(w.trigger(availableNow=True).start())
-    if not os.path.exists(result_table):
+    if not S.table_exists(spark, result_table):
         return spark.createDataFrame([], _RESULT)
-    res = spark.read.parquet(result_table)
-    last = res.agg(F.max("batch_id")).collect()[0][0]
+    res = spark.read.schema(_RESULT_WITH_BATCH).parquet(result_table)
+    # The newest batch may have left no dependency, and then it has no rows in the result table.
+    last = spark.read.parquet(seen_table).agg(F.max("batch_id")).collect()[0][0]
     return res.filter(F.col("batch_id") == last).drop("batch_id").distinct()
 
 

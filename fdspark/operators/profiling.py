@@ -308,7 +308,7 @@ def mapping_mismatches(pairs: DataFrame, mapping: DataFrame, group: Sequence[str
     joined = counted.join(m, [*group, "code"], "left")
     bad = F.col("mapped").isNull() | ~F.col("mapped").eqNullSafe(F.col("label"))
     return joined.groupBy(*group).agg(
-        F.sum("c").alias("n_rows"), F.coalesce(F.sum(F.when(bad, F.col("c"))), F.lit(0)).alias("n_mismatches")
+        F.coalesce(F.sum("c"), F.lit(0)).alias("n_rows"), F.coalesce(F.sum(F.when(bad, F.col("c"))), F.lit(0)).alias("n_mismatches")
     )
 
 

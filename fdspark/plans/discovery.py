@@ -115,6 +115,9 @@ def _scores(base: DataFrame, cands: list[Candidate]) -> dict[Candidate, tuple[bo
 
 
 def _distances(base: DataFrame, cands: list[Candidate], delta: int) -> dict[Candidate, int]:
+    """Distance per candidate. At delta 0 only a dependency that holds has distance 0: NULL and '' read alike but differ."""
+    if delta == 0:
+        return {c: 0 if ok else 1 for c, ok in _exact_map(base, cands).items()}
     out: dict[Candidate, int] = {}
     for batch in _batches(cands, SCORE_BATCH):
         for r in M.delta_distances(base, batch, [delta] * len(batch)).collect():
@@ -252,6 +255,8 @@ class _SharedScores:
         return self._scores
 
     def distances(self, delta: int) -> dict[Candidate, int]:
+        if delta == 0:
+            return {c: 0 if v[0] else 1 for c, v in self.scores().items()}
         rows = M.delta_distances(self.pairs, self.cands, [delta] * len(self.cands), pairs=self.pairs).collect()
         return {self.cands[r["cid"]]: int(r["distance"]) for r in rows}
 

@@ -29,9 +29,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder that every executor can reach")
     value = tempfile.mkdtemp(prefix="fdspark-")
-    spark.conf.set(CHECKPOINT_KEY, value)
-    spark.sparkContext.setCheckpointDir(value)
-    return value
+    spark.sparkContext.setCheckpointDir(value)  # later calls find it there
+    return str(spark.sparkContext.getCheckpointDir())
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:

@@ -54,19 +54,18 @@ def write_delimited_file(df: DataFrame, path: str, single_file: bool = True, che
     Values are written as text, untrimmed, NULL as ''. Fails when a value holds
     a tab or a line break. With `single_file` the lines are gathered into one
     partition at the write (the formatting before it stays parallel) and the
-    header is sorted first; otherwise each partition writes its own part file.
+    header is sorted first; otherwise each partition writes its own part file and the
+    first holds the header alone.
     `checked` skips the tab and line-break scan when the caller has made it.
     """
     if not checked and _bad_values(df).limit(1).count() > 0:
         raise ValueError("a value contains a tab or a line break; it cannot be written as tab-separated text")
     spark = df.sparkSession
-    header = spark.createDataFrame([(0, TAB.join(df.columns))], "__o int, value string")
+    header = spark.createDataFrame([(0, TAB.join(df.columns))], "__o int, value string").coalesce(1)
     text = F.concat_ws(TAB, *[F.coalesce(col(c).cast("string"), F.lit("")) for c in df.columns])
     body = df.select(F.lit(1).alias("__o"), text.alias("value"))
-    lines = header.unionByName(body)
+    lines = header.unionByName(body)  # the header is a partition of its own, the first
     if single_file:
         # One partition, header first: the sort key only separates the header from the body.
         lines = lines.repartition(1).sortWithinPartitions("__o")
-    else:
-        lines = lines.sortWithinPartitions("__o")
     lines.select("value").write.text(path)

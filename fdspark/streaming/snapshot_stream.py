@@ -22,6 +22,7 @@ import hashlib
 import os
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,19 +42,32 @@ LINE_SCHEMA = T.StructType(
 )
 
 
-def read_line_stream(spark: SparkSession, folder: str, file_glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of snapshot lines from the parquet files arriving in `folder`."""
+def read_line_stream(spark: SparkSession, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of snapshot lines from a parquet table, stored as one file or as a folder that gets more part files.
+
+    The trailing wildcard makes Spark list the path anew for each batch, whichever of the two it is.
+    """
     reader = spark.readStream.schema(LINE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{table}*")
+
+
+def stream_key(*parts: str) -> str:
+    """A stable name for one input and request, so that a restarted stream finds its checkpoint."""
+    local = [os.path.abspath(p) if "://" not in p and p.startswith("/") else p for p in parts]
+    return hashlib.sha1("|".join(local).encode()).hexdigest()[:16]
 
 
-def stream_key(folder: str, file_glob: str | None) -> str:
-    """A stable name for one input, so that a restarted stream finds its checkpoint."""
-    return hashlib.sha1(f"{os.path.abspath(folder)}|{file_glob}".encode()).hexdigest()[:16]
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to this path, on any file system that Spark reads."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    return True
 
 
 def run_to_end(query) -> None:
@@ -129,7 +143,7 @@ def start_aggregate(agg: DataFrame, table: str, checkpoint: str, available_now:
 
 def latest_per_key(spark: SparkSession, table: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
     """The newest row per key of an appended aggregate table (repeats of a retried batch collapse)."""
-    if not os.path.exists(table) and not table.startswith(("hdfs:", "s3", "gs:", "abfs")):
+    if not table_exists(spark, table):
         return spark.createDataFrame([], schema)
     t = spark.read.parquet(table).distinct()
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
@@ -188,4 +202,5 @@ __all__ = [
     "start_ingest",
     "start_quarantine",
     "stream_key",
+    "table_exists",
 ]
