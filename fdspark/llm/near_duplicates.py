@@ -20,7 +20,8 @@ from pyspark.sql.window import Window
 from fdspark.llm.components import components
 from fdspark.llm.tables import stored
 
-ODD = np.random.default_rng(7).integers(1 << 62, size=1024, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+SKETCH = 480
+ODD = np.random.default_rng(7).integers(1 << 62, size=2048, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
@@ -73,17 +74,99 @@ def signatures(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, n_shingles long, set_key binary, bands array<long>")
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """The low bytes of SKETCH further MinHash values; the share that two texts have in common estimates their similarity."""
+    values = np.full(SKETCH, np.iinfo(np.uint64).max, dtype=np.uint64)
+    for at in range(0, len(shingles), 4096):
+        part = shingles[at : at + 4096, None] * ODD[600 : 600 + SKETCH]
+        part ^= part >> np.uint64(32)
+        np.minimum(values, (part * ODD[-2]).min(axis=0), out=values)
+    return (values & np.uint64(255)).astype(np.uint8).tobytes()
+
+
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id and its full set of shingles."""
+    """doc_id, its full set of shingles, and their sketch."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                found = [shingle_set(text.as_py(), words).view(np.int64) for text in part.column(1)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "shingles"])
+                found = [shingle_set(text.as_py(), words) for text in part.column(1)]
+                columns = [part.column(0), pa.array([f.view(np.int64) for f in found], pa.list_(pa.int64())), pa.array(map(sketch, found), pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "shingles", "sketch"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sets, "doc_id long, shingles array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sets, "doc_id long, shingles array<long>, sketch binary")
+
+
+def _compare(block: dict[str, np.ndarray], percent: int, nearest: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of different groups in one block that may be similar enough: both ids and the number of equal bytes.
+
+    The estimate may fall short of `percent` by four standard deviations. With `nearest`, each document has its best partner only.
+    """
+    share = percent / 100
+    least = SKETCH * share - 4 * (SKETCH * share * (1 - share)) ** 0.5
+    groups, counts = np.unique(block["component"], return_counts=True)
+    asking = np.flatnonzero((block["component"] != groups[counts.argmax()]) | (nearest and len(groups) == len(block["component"])))
+    sketches, sizes, found = block["sketch"], block["n_shingles"], []
+    for at in range(0, len(asking), 64):
+        rows = asking[at : at + 64]
+        equal = (sketches[rows, None] == sketches[None]).sum(axis=2, dtype=np.int32)
+        small, large = np.minimum(sizes[rows, None], sizes[None]), np.maximum(sizes[rows, None], sizes[None])
+        apart = (block["component"][rows, None] != block["component"][None]) & (small * 100 >= large * percent)
+        if block["lo"][0] != block["hi"][0]:  # documents of one part meet in a block of their own
+            apart &= block["own"][rows, None] != block["own"][None]
+        equal[~apart] = 0
+        if nearest:
+            best = equal.argmax(axis=1)
+            one = np.flatnonzero(equal[np.arange(len(rows)), best] >= least)
+            other = best[one]
+        else:
+            one, other = np.nonzero(equal >= least)
+        found.append((block["doc_id"][rows[one]], block["doc_id"][other], equal[one, other]))
+    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
+
+
+def likely_pairs(met: DataFrame, sets: DataFrame, percent: int, nearest: bool, block_rows: int = 2000) -> DataFrame:
+    """Pairs of documents of different groups that meet in a table and have similar sketches: a, b and equal.
+
+    `met` has key, doc_id, n_shingles, component and members, the number of documents under the key. A key with more than
+    `block_rows` of them is split into parts, and every two parts are compared in a block of their own.
+    """
+    names = ["key", "lo", "hi", "own", "doc_id", "component", "n_shingles"]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def blocks() -> Iterator[dict[str, np.ndarray]]:
+            kept: dict[str, np.ndarray] | None = None
+            for batch in batches:
+                if not batch.num_rows:
+                    continue
+                rows = {n: batch.column(n).to_numpy() for n in names}
+                rows["sketch"] = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH)
+                rows = {n: np.concatenate([kept[n], v]) if kept else v for n, v in rows.items()}
+                changes = (np.diff(rows["key"]) != 0) | (np.diff(rows["lo"]) != 0) | (np.diff(rows["hi"]) != 0)
+                edges = [0, *(np.flatnonzero(changes) + 1).tolist()]
+                for start, end in zip(edges, edges[1:]):
+                    yield {n: v[start:end] for n, v in rows.items()}
+                kept = {n: v[edges[-1] :] for n, v in rows.items()}
+            if kept:
+                yield kept
+
+        pending, size = [], 0
+        for block in blocks():
+            pending.append(_compare(block, percent, nearest))
+            size += len(pending[-1][0])
+            if size > 50_000 or len(pending) > 20_000:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*pending)], ["a", "b", "equal"])
+                pending, size = [], 0
+        if pending:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*pending)], ["a", "b", "equal"])
+
+    parts = F.ceil(F.col("members") / block_rows).cast("int")
+    own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+    placed = met.withColumn("parts", parts).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    placed = placed.withColumn("lo", F.least("own", "other")).withColumn("hi", F.greatest("own", "other"))
+    rows = placed.join(sets.select("doc_id", "sketch"), "doc_id").select(*names, "sketch")
+    return rows.repartition("key", "lo", "hi").sortWithinPartitions("key", "lo", "hi").mapInArrow(compare, "a long, b long, equal long")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -108,10 +191,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: i
     reachable over links) and kept (whether it is that document). Documents without words are linked with
     nothing. Rows that share a doc_id are one node of the graph. A row without a doc_id is kept, with no component.
 
-    Equal sets are merged first, so copies cost no comparisons. Each remaining
-    document is compared with the one partner that it meets in the most tables, which joins
-    most groups; then only documents of different groups that meet in a table are
-    compared. A pair at a similarity of 0.85 is missed with a probability of about 0.001.
+    Equal sets are merged first, so copies cost no comparisons. Then each document is linked, in two rounds, with
+    the likeliest partner outside its group that it meets in a table, which joins most groups. At last all likely pairs between
+    the remaining groups are compared. A pair at a similarity of 0.85 is missed with a probability of about 0.001.
     """
     signed = stored(signatures(docs, words, bands, rows), "signatures")
     distinct_sets = signed.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(
@@ -121,36 +203,29 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: i
     tables = F.flatten(
         F.transform(halves[0], lambda x, i: F.transform(halves[1], lambda y, j: F.xxhash64(x, y, i * bands + j)))
     )
-    meeting = Window.partitionBy("key").orderBy("doc_id")
     met = stored(
         distinct_sets.select("doc_id", "n_shingles", F.explode(tables).alias("key"))
-        .withColumn("first", F.first("doc_id").over(meeting))
-        .withColumn("next", F.lead("doc_id").over(meeting))
-        .where("next is not null or doc_id <> first"),
+        .withColumn("members", F.count(F.lit(1)).over(Window.partitionBy("key")))
+        .where("members > 1"),
         "tables",
     )
     sets = stored(shingle_sets(docs.join(met.select("doc_id").distinct(), "doc_id", "left_semi"), words), "shingle_sets")
 
-    nearest = (
-        met.where("doc_id <> first").groupBy("doc_id", "first").count()
-        .groupBy("doc_id").agg(F.max_by("first", "count").alias("first"))
-        .select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    )
-    links = stored(confirmed(nearest, sets, percent), "links")
-    groups = components(links)
-
-    placed = met.join(groups, met["doc_id"] == groups["node"], "left").select(
-        "key", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")
-    )
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    placed = stored(placed.join(mixed.select("key"), "key", "left_semi"), "mixed_tables")
-    one, other = placed.alias("one"), placed.alias("other")
-    close = "one.component < other.component and least(one.n_shingles, other.n_shingles) * 100 >= greatest(one.n_shingles, other.n_shingles) * " + str(percent)
-    across = one.join(other, F.col("one.key") == F.col("other.key")).where(close).select(
-        F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b")
-    )
-    more = confirmed(stored(across.distinct(), "pairs"), sets, percent)
-    groups = components(stored(links.union(more), "links"))
+    links = groups = None
+    for nearest in (True, True, False):
+        if groups is None:
+            placed = met.withColumn("component", F.col("doc_id"))
+        else:
+            placed = met.join(groups, met["doc_id"] == groups["node"], "left").withColumn("component", F.coalesce("component", "doc_id"))
+            mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+            placed = placed.join(mixed.select("key"), "key", "left_semi")
+        likely = likely_pairs(placed, sets, percent, nearest)
+        if nearest:
+            likely = likely.groupBy("a").agg(F.max_by("b", F.struct("equal", "b")).alias("b"))
+        pairs = stored(likely.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+        more = confirmed(pairs, sets, percent)
+        links = stored(more if links is None else links.union(more), "links")
+        groups = components(links)
 
     classes = distinct_sets.select("set_key", F.col("doc_id").alias("node")).join(groups, "node", "left").select(
         "set_key", F.coalesce("component", "node").alias("component_id")
