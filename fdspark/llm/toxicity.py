@@ -102,7 +102,7 @@ class ToxicTagger:
 def fit_tagger(texts: Iterable[str], toxic: Iterable[int], toxic_share: float | None = None, rounds: int = 30, least_ratio: float = 20.0, least_share: float = 0.02) -> ToxicTagger:
     """Learn from documents with a label each. With only one label in the sample, nothing is found toxic.
 
-    A feature marks words as toxic if at least `least_share` of the toxic documents have it, and `least_ratio` times the clean documents' share.
+    A feature marks words as toxic if at least `least_share` of the toxic documents, and more than four, have it, and `least_ratio` times the clean documents' share.
     `toxic_share` is the share of toxic documents where the scores will be used; by default that of the sample.
     """
     labels = np.array(list(toxic), dtype=float)
@@ -120,7 +120,7 @@ def fit_tagger(texts: Iterable[str], toxic: Iterable[int], toxic_share: float |
     for text, label in zip(words, labels.astype(int)):
         counts[label][np.unique(features[text])] += 1
     share = counts / (np.array([[len(labels) - labels.sum()], [labels.sum()]]) + 1)
-    telling = (share[1] > least_ratio * share[0]) & (counts[1] > max(2, least_share * labels.sum()))
+    telling = (share[1] > least_ratio * share[0]) & (counts[1] > max(5, least_share * labels.sum()))
     tagged = telling[features].any(axis=1)[flat] & (np.repeat(labels, lengths) > 0)
 
     target = tagged.astype(float)
