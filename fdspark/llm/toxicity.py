@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +61,17 @@ def chain_odds(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> tu
     return forward, backward
 
 
+def expected_moves(scores: np.ndarray, forward: np.ndarray, backward: np.ndarray, pairs: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """How often each state is expected to follow each state, over the words at `pairs`; taken in blocks to bound memory."""
+    expected = np.zeros(4)
+    for at in range(0, len(pairs), 100_000):
+        part = pairs[at : at + 100_000]
+        before, after = forward[part - 1], np.exp(np.clip(scores[part], -30, 30)) * backward[part]
+        joint = np.stack([np.ones(len(part)), after, before, before * after]) * moves.reshape(4, 1)
+        expected += (joint / joint.sum(axis=0)).sum(axis=1)
+    return expected.reshape(2, 2)
+
+
 @dataclass
 class ToxicTagger:
     """Weights of hashed word features, of moves between states, and of the document score."""
@@ -106,13 +118,12 @@ def fit_tagger(texts: Iterable[str], toxic: Iterable[int], toxic_share: float |
     `toxic_share` is the share of toxic documents where the scores will be used; by default that of the sample.
     """
     labels = np.array(list(toxic), dtype=float)
-    split = [t.lower().split() for t in texts]
     model = ToxicTagger()
     if not 0 < labels.sum() < len(labels):
         return model
     index: dict[str, int] = {}
-    words = [np.array([index.setdefault(w, len(index)) for w in text], dtype=np.int64) for text in split]
-    features = np.array([word_features(w) for w in index])
+    words = [np.array([index.setdefault(w, len(index)) for w in text.lower().split()], dtype=np.int32) for text in texts]
+    features = np.fromiter(chain.from_iterable(map(word_features, index)), np.int32).reshape(-1, 4)
     lengths = np.array([len(w) for w in words])
     flat = np.concatenate(words)
 
@@ -137,12 +148,10 @@ def fit_tagger(texts: Iterable[str], toxic: Iterable[int], toxic_share: float |
         odds = forward * backward
         missing = target - odds / (1 + odds)
         by_word = np.bincount(flat, missing, len(index))
-        slope = np.bincount(features.ravel(), np.repeat(by_word, features.shape[1]), BUCKETS) - 0.02 * weights
+        slope = sum(np.bincount(column, by_word, BUCKETS) for column in features.T) - 0.02 * weights
         squares += slope**2
         weights += 0.7 * slope / np.sqrt(squares)
-        before, after = forward[pairs - 1], np.exp(np.clip(scores[pairs], -30, 30)) * backward[pairs]
-        joint = np.stack([np.ones(len(pairs)), after, before, before * after]) * model.moves.reshape(4, 1)
-        change = wanted - (joint / joint.sum(axis=0)).sum(axis=1).reshape(2, 2)
+        change = wanted - expected_moves(scores, forward, backward, pairs, model.moves)
         move_squares += change**2
         log_moves += 0.1 * change / np.sqrt(move_squares)
     model.features, model.bias, model.moves = weights.astype(np.float32), bias, np.exp(log_moves)
