@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -170,73 +169,37 @@ PROFILE_SCHEMA = T.StructType(
 def column_stats(df: DataFrame, columns: Sequence[str], listed: Sequence[str] = (), position_offset: int = 0) -> list[ColumnStats]:
     """Rows, distinct values, blanks and the neighbour mapping of every column, collected per column.
 
-    One fan-out serves all of it: each row emits one (position, left, right)
-    record per neighbouring pair, counted once per distinct pair. The left
-    sides give each column's values and counts, the right side of the last
-    pair gives the last column's, and the number of distinct pairs per
-    position gives the neighbour mapping.
+    Single columns are counted first. Two neighbours can only map one-to-one
+    with equal numbers of distinct values, so value pairs are counted for those
+    alone, and not where the numbers settle it: constants map to constants and
+    keys to keys.
     """
-    if len(columns) < 2:
-        return _column_stats_single(df, columns, listed, position_offset)
-    elems = [
-        F.struct(F.lit(i).alias("position"), _text(df, a).alias("l"), _text(df, b).alias("r"))
-        for i, (a, b) in enumerate(zip(columns, columns[1:]))
-    ]
-    pairs = df.select(F.inline(F.array(*elems))).groupBy("position", "l", "r").agg(F.count(F.lit(1)).alias("c"))
-    pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        n_pair = {r["position"]: r["n"] for r in pairs.groupBy("position").agg(F.count(F.lit(1)).alias("n")).collect()}
-        last = len(columns) - 2
-        sides = pairs.select("position", F.col("l").alias("v"), "c").unionByName(
-            pairs.filter(F.col("position") == last).select((F.col("position") + 1).alias("position"), F.col("r").alias("v"), "c")
-        )
-        per_value = sides.groupBy("position", "v").agg(F.sum("c").alias("n"))
-        is_blank = F.col("v").isNull() | (F.col("v") == "")
-        per_col = {
-            r["position"]: r
-            for r in per_value.groupBy("position").agg(
-                F.sum("n").alias("n_rows"),
-                F.count(F.lit(1)).alias("n_distinct"),
-                F.coalesce(F.sum(F.when(is_blank, F.col("n"))), F.lit(0)).alias("n_blank"),
-            ).collect()
-        }
-    finally:
-        pairs.unpersist()
-    n_rows = int(per_col[0]["n_rows"]) if 0 in per_col else 0
+    counts = {r["position"]: r for r in profile_counts(df, columns).collect()}
+    n_rows = int(counts[0]["n_rows"]) if 0 in counts else 0
+    distinct = [int(counts[i]["n_distinct"]) if i in counts else 0 for i in range(len(columns))]
+    equal = [i for i, (a, b) in enumerate(zip(distinct, distinct[1:])) if a == b]
+    open_pairs = [i for i in equal if 1 < distinct[i] < n_rows]
+    n_pair = {i: distinct[i] for i in equal}
+    if open_pairs:
+        elems = [
+            F.struct(F.lit(i).alias("position"), _text(df, columns[i]).alias("l"), _text(df, columns[i + 1]).alias("r"))
+            for i in open_pairs
+        ]
+        pairs = df.select(F.inline(F.array(*elems))).distinct()
+        n_pair |= {r["position"]: r["n"] for r in pairs.groupBy("position").agg(F.count(F.lit(1)).alias("n")).collect()}
     listed_set = set(listed)
-    out = []
-    for i, c in enumerate(columns):
-        r = per_col.get(i)
-        nd = int(r["n_distinct"]) if r is not None else 0
-        nb = int(r["n_blank"]) if r is not None else 0
-        if i + 1 < len(columns):
-            nxt = per_col.get(i + 1)
-            n_next = int(nxt["n_distinct"]) if nxt is not None else 0
-            maps = n_pair.get(i, 0) == nd == n_next
-        else:
-            maps = None
-        out.append(ColumnStats(i + position_offset, c, n_rows, nd, nb, maps, c in listed_set))
-    return out
-
-
-def _column_stats_single(df: DataFrame, columns: Sequence[str], listed: Sequence[str], position_offset: int) -> list[ColumnStats]:
-    n_rows = df.count()
-    counts = {r["column_name"]: r for r in profile_counts(df, columns).collect()}
-    out = []
-    for i, c in enumerate(columns):
-        r = counts.get(c)
-        out.append(
-            ColumnStats(
-                i + position_offset,
-                c,
-                n_rows,
-                int(r["n_distinct"]) if r is not None else 0,
-                int(r["n_blank"]) if r is not None else 0,
-                None,
-                c in set(listed),
-            )
+    return [
+        ColumnStats(
+            i + position_offset,
+            c,
+            n_rows,
+            distinct[i],
+            int(counts[i]["n_blank"]) if i in counts else 0,
+            n_pair.get(i) == distinct[i] if i + 1 < len(columns) else None,
+            c in listed_set,
         )
-    return out
+        for i, c in enumerate(columns)
+    ]
 
 
 def profile_table(df: DataFrame, columns: Sequence[str] | None = None, drop: Sequence[str] = (), position_offset: int = 0) -> DataFrame:

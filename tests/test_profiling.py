@@ -42,6 +42,16 @@ def test_run_of_equivalent_columns_drops_every_second(spark):
     assert red == {"p": False, "q": True, "r": False, "s": True, "t": False}
 
 
+def test_neighbours_with_equal_counts_need_equal_pairs(spark):
+    rows = [("a", "x", "c", "1"), ("a", "y", "c", "2"), ("b", "y", "c", "3"), (None, "", "c", None)]
+    stats = P.column_stats(table(spark, ["p", "q", "k", "id"], rows), ["p", "q", "k", "id"])
+    assert [(s.n_rows, s.n_distinct, s.n_blank, s.maps_to_next) for s in stats] == [(4, 3, 1, False), (4, 3, 1, False), (4, 1, 0, False), (4, 4, 1, None)]
+    keys = P.column_stats(table(spark, ["a", "b", "c", "d"], [("1", "x", "k", "m"), ("2", "y", "k", "m")]), ["a", "b", "c", "d"])
+    assert [s.maps_to_next for s in keys] == [True, False, True, None]
+    empty = P.column_stats(table(spark, ["a", "b"], []), ["a", "b"])
+    assert [(s.n_rows, s.n_distinct, s.maps_to_next) for s in empty] == [(0, 0, True), (0, 0, None)]
+
+
 def test_unknown_deny_listed_name_is_an_error(spark):
     with pytest.raises(ValueError):
         P.profile_table(table(spark, ["a"], [("x",)]), drop=["missing"])
