@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -67,7 +68,8 @@ def test_clean_lines_writes_one_header_and_the_profile(spark):
     prof, cleaned = clean_lines(spark, lines_df(spark), LAYOUT, out)
     reasons = {r["column_name"]: r["reason"] for r in prof.collect()}
     assert reasons == {"id": "key", "name": "key", "city": None}
-    text = [r["value"] for r in spark.read.text(os.path.join(out, "cleaned.tsv")).collect()]
+    parts = sorted(Path(out, "cleaned.tsv").glob("part-*"))  # by name: Spark reads the largest file first
+    text = [line for part in parts for line in part.read_text().split("\n")[:-1]]
     assert text[0] == "city" and text.count("city") == 1
     assert sorted(text[1:]) == ["", "Apex", "Apex", "Cary", "Durham"]
     assert spark.read.parquet(os.path.join(out, "quarantine")).count() == 3
