@@ -3,12 +3,15 @@
 The model predicts the class of a word from the classes of the two words before it. The most frequent words
 are classes of their own; all others share classes by their last letters, and inside such a class a word has the share that its
 count in the training texts gives it. Counts of all words are exact, however many there are.
+
+All that the model can learn from a text is how often each class follows each pair of classes. These runs of three are counted over
+every training text. Each pass then sums the loss and its slopes over the counts in Spark tasks, and the driver moves the model.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -56,6 +59,95 @@ def word_counts(docs: DataFrame, endings: int, most_words: int = 200_000) -> Dat
     return partial.groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n"))
 
 
+class WordClasses(dict):
+    """The class of each word; up to `most_words` of them are remembered."""
+
+    def __init__(self, place: dict[int, int], frequent: int, endings: int, most_words: int = 200_000):
+        super().__init__()
+        self.place = {h % 2**64: at for h, at in place.items()}  # as unsigned hashes
+        self.frequent, self.endings, self.most_words = frequent, endings, most_words
+        self.by_end: dict[bytes, int] = {}
+
+    def __missing__(self, word: bytes) -> int:
+        found = self.place.get(xxhash.xxh3_64_intdigest(word))
+        if found is None:
+            end = word.rstrip(PUNCTUATION)[-2:]
+            found = self.by_end.get(end)
+            if found is None:
+                found = self.by_end[end] = self.frequent + ending(word, self.endings)
+        if len(self) < self.most_words:
+            self[word] = found
+        return found
+
+
+def classes_before(classes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The classes one and two places before each word of texts that follow each other; a text's end also stands before its first word."""
+    first = np.cumsum(lengths) - lengths
+    end = classes[first + lengths - 1]
+    one, two = np.roll(classes, 1), np.roll(classes, 2)
+    one[first], two[first] = end, end
+    two[first[lengths > 1] + 1] = end[lengths > 1]
+    return one, two
+
+
+def run_codes(classes: np.ndarray, lengths: np.ndarray, n_classes: int) -> np.ndarray:
+    """One number for each word's class and the two before it."""
+    one, two = classes_before(classes, lengths)
+    return (one * n_classes + two) * n_classes + classes
+
+
+def count_runs(docs: DataFrame, place: dict[int, int], frequent: int, endings: int, most_codes: int = 4_000_000) -> DataFrame:
+    """context (the two classes before), target (the class) and n, the count over all texts."""
+    n_classes = frequent + endings
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> pa.RecordBatch:
+            codes, n = np.unique(np.concatenate([*held, np.zeros(0, np.int64)]), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(codes // n_classes, pa.int32()), pa.array(codes % n_classes, pa.int32()), pa.array(n)], ["context", "target", "n"])
+
+        class_of, held, size = WordClasses(place, frequent, endings), [], 0
+        for batch in batches:
+            for text in batch.column(0):
+                words = tokens(text.as_py())
+                classes = np.fromiter(map(class_of.__getitem__, words), np.int64, len(words))
+                held.append(run_codes(classes, np.array([len(words)]), n_classes))
+                size += len(words)
+                if size > most_codes:
+                    yield rows()
+                    held, size = [], 0
+        yield rows()
+
+    partial = docs.select("text").mapInArrow(count, "context int, target int, n long")
+    return partial.groupBy("context", "target").agg(F.sum("n").alias("n")).repartition("context").sortWithinPartitions("context", "target")
+
+
+def lowest(at: np.ndarray, measure: Callable[[np.ndarray], tuple[float, np.ndarray]], most_steps: int, memory: int = 10) -> np.ndarray:
+    """Walk to a low point of a function by limited-memory BFGS; `measure` gives its value and its slopes."""
+    value, slope = measure(at)
+    moves: list[tuple[np.ndarray, np.ndarray]] = []  # the last steps and how the slopes changed
+    for _ in range(most_steps):
+        way, pulls = -slope, []
+        for step, change in reversed(moves):
+            pulls.append(step @ way / (step @ change))
+            way = way - pulls[-1] * change
+        way = way * (moves[-1][0] @ moves[-1][1] / (moves[-1][1] @ moves[-1][1]) if moves else 1 / max(np.linalg.norm(slope), 1e-9))
+        for (step, change), pull in zip(moves, reversed(pulls)):
+            way = way + (pull - change @ way / (step @ change)) * step
+        length = 1.0
+        while True:
+            new_value, new_slope = measure(at + length * way)
+            if new_value <= value + 1e-4 * length * (slope @ way):
+                break
+            length /= 4
+            if length < 1e-4:
+                return at
+        step, change = length * way, new_slope - slope
+        at, value, slope = at + step, new_value, new_slope
+        if step @ change > 1e-12:
+            moves = [*moves, (step, change)][-memory:]
+    return at
+
+
 @dataclass
 class LogBilinearModel:
     """Vectors of classes as context and as prediction, weights of the two places of the context, and biases."""
@@ -66,40 +158,60 @@ class LogBilinearModel:
     bias: np.ndarray
 
     @classmethod
-    def fit(cls, texts: list[np.ndarray], classes: int, size: int = 24, noise: int = 64, rounds: int = 3, batch: int = 2048, seed: int = 1) -> LogBilinearModel:
+    def of(cls, values: np.ndarray, classes: int) -> LogBilinearModel:
+        """A model from all its numbers in a row."""
+        size = (len(values) - classes) // (2 * classes + 2)
+        context, output, places, bias = np.split(values, np.cumsum([classes * size, classes * size, 2 * size]))
+        return cls(context.reshape(classes, size), output.reshape(classes, size), places.reshape(2, size), bias)
+
+    @classmethod
+    def fit(cls, texts: list[np.ndarray], classes: int) -> LogBilinearModel:
         """Learn from texts given as class numbers; the last class of a text is the end, which also stands before its first word."""
-        rng = np.random.default_rng(seed)
-        counts = np.bincount(np.concatenate([*texts, np.zeros(0, np.int64)]), minlength=classes) + 0.1
-        share = counts / counts.sum()
-        model = cls(rng.normal(0, 0.1, (classes, size)), rng.normal(0, 0.1, (classes, size)), np.ones((2, size)), np.log(share))
-        if not texts:
-            return model
-        target = np.concatenate(texts)
-        one, two = (np.concatenate([np.concatenate([np.full(back, t[-1]), t])[: len(t)] for t in texts]) for back in (1, 2))
-        squares = [np.full(p.shape, 1e-2) for p in (model.context, model.output, model.places, model.bias)]
-        for _ in range(rounds):
-            order = rng.permutation(len(target))
-            for at in range(0, len(order), batch):
-                part = order[at : at + batch]
-                a, b, w = one[part], two[part], target[part]
-                drawn = rng.choice(classes, noise, p=share)
-                before = model.context[a] * model.places[0] + model.context[b] * model.places[1]
-                expected = np.log(noise * share)
-                true = 1 / (1 + np.exp((before * model.output[w]).sum(1) + model.bias[w] - expected[w]))  # 1 - P(from the text)
-                false = -1 / (1 + np.exp(-(before @ model.output[drawn].T + model.bias[drawn] - expected[drawn])))
-                pull = true[:, None] * model.output[w] + false @ model.output[drawn]
-                slopes = [np.zeros_like(s) for s in squares]
-                np.add.at(slopes[0], a, pull * model.places[0])
-                np.add.at(slopes[0], b, pull * model.places[1])
-                np.add.at(slopes[1], w, true[:, None] * before)
-                np.add.at(slopes[1], drawn, false.T @ before)
-                slopes[2] += [(pull * model.context[a]).sum(0), (pull * model.context[b]).sum(0)]
-                np.add.at(slopes[3], w, true)
-                np.add.at(slopes[3], drawn, false.sum(0))
-                for value, slope, square in zip((model.context, model.output, model.places, model.bias), slopes, squares):
-                    square += (slope / len(part)) ** 2 * 100
-                    value += 0.1 * (slope / len(part)) * 10 / np.sqrt(square)
-        return model
+        codes = run_codes(np.concatenate(texts), np.array([len(t) for t in texts]), classes) if texts else np.zeros(0, np.int64)
+        runs, n = np.unique(codes, return_counts=True)
+        return cls.learn(np.bincount(codes % classes, minlength=classes), lambda model, noise: model.slopes(runs // classes, runs % classes, n, noise))
+
+    @classmethod
+    def learn(
+        cls, counts: np.ndarray, sums: Callable[[LogBilinearModel, np.ndarray], np.ndarray], size: int = 24, noise: int = 64, steps: int = 40, prior: float = 1e-6, seed: int = 1
+    ) -> LogBilinearModel:
+        """Learn from the counts of the classes and a function that adds up `slopes` over all runs, with `noise` words for each word."""
+        rng, classes, total = np.random.default_rng(seed), len(counts), counts.sum()
+        share = (counts + 0.1) / (counts + 0.1).sum()
+        start = np.concatenate([rng.normal(0, 0.1, 2 * classes * size), np.ones(2 * size), np.log(share)])
+        if not total:
+            return cls.of(start, classes)
+        rare = np.sqrt(share)  # steps are longer for rare classes, whose slopes are small
+        scale = np.concatenate([np.repeat([rare, rare], size), np.ones(2 * size), rare]) ** -1.0
+        penalty = prior * (np.arange(len(start)) < 2 * classes * size)
+
+        def measure(values: np.ndarray) -> tuple[float, np.ndarray]:
+            values = values * scale
+            found = sums(cls.of(values, classes), noise * share) / total
+            return found[0] + (penalty * values**2).sum() / 2, (found[1:] + penalty * values) * scale
+
+        return cls.of(lowest(start / scale, measure, steps) * scale, classes)
+
+    def slopes(self, context: np.ndarray, target: np.ndarray, n: np.ndarray, noise: np.ndarray) -> np.ndarray:
+        """The contrastive loss of counted runs and its slopes by all numbers of the model. `noise` is how many noise words of each class a word is told from."""
+        classes = len(self.bias)
+        pairs, row = np.unique(context, return_inverse=True)
+        seen = np.zeros((len(pairs), classes), np.float32)
+        seen[row, target] = n
+        weight = seen + seen.sum(axis=1)[:, None] * noise.astype(np.float32)
+        a, b = pairs // classes, pairs % classes
+        before = self.context[a] * self.places[0] + self.context[b] * self.places[1]
+        output = self.output.astype(np.float32)
+        odds = np.minimum(before.astype(np.float32) @ output.T + (self.bias - np.log(noise)).astype(np.float32), 50)
+        grown = np.exp(odds)
+        loss = (weight * np.log1p(grown) - seen * odds).sum(dtype=float)
+        push = weight * (grown / (1 + grown)) - seen
+        pull = (push @ output).astype(float)
+        vectors = np.zeros_like(self.context)
+        np.add.at(vectors, a, pull * self.places[0])
+        np.add.at(vectors, b, pull * self.places[1])
+        places = [(pull * self.context[a]).sum(0), (pull * self.context[b]).sum(0)]
+        return np.concatenate([[loss], vectors.ravel(), (push.T @ before.astype(np.float32)).ravel(), *places, push.sum(0, dtype=float)])
 
     def normalisers(self) -> np.ndarray:
         """The log of the sum over all classes, for every pair of classes before a word, by one matrix product for each class."""
@@ -115,11 +227,28 @@ class LogBilinearModel:
         return np.einsum("ij,ij->i", before, self.output[target]) + self.bias[target] - normalisers[one, two]
 
 
-def score_texts(docs: DataFrame, frequent: int = 300, endings: int = 128, remembered: int = 200_000, sample: int = 2000, longest: int = 20_000) -> DataFrame:
+def learn_from_runs(runs: DataFrame, classes: int) -> LogBilinearModel:
+    """Learn from the table of `count_runs`; only sums of the model's size reach the driver."""
+    counts = np.zeros(classes)
+    for r in runs.groupBy("target").agg(F.sum("n").alias("n")).collect():  # a row per class
+        counts[r["target"]] = r["n"]
+
+    def sums(model: LogBilinearModel, noise: np.ndarray) -> np.ndarray:
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = (model.slopes(*(c.to_numpy() for c in batch.columns), noise) for batch in batches if batch.num_rows)
+            total = sum(parts, np.zeros(1))
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["sums"])
+
+        found = (np.frombuffer(r["sums"]) for r in runs.mapInArrow(add_up, "sums binary").collect())
+        return sum(found, np.zeros(1))
+
+    return LogBilinearModel.learn(counts, sums)
+
+
+def score_texts(docs: DataFrame, frequent: int = 300, endings: int = 128, remembered: int = 200_000) -> DataFrame:
     """Score every whole text, after learning from the documents that aren't held out.
 
-    Counts cover all training texts. The model is fitted on up to `sample` of them, drawn by a hash of the id, of up to `longest`
-    characters each. Returns one row per document: doc_id, held_out, n_tokens, n_known (tokens that the training texts have), train_tokens, base_score
+    Counts and model cover every training text as a whole. Returns one row per document: doc_id, held_out, n_tokens, n_known (tokens that the training texts have), train_tokens, base_score
     (log10 probability by smoothed word counts) and score (by the model). A null text is one end token.
     """
     part = held_out(F.col("doc_id"), 5, 1)
@@ -149,8 +278,8 @@ def score_texts(docs: DataFrame, frequent: int = 300, endings: int = 128, rememb
             classes[i] = frequent + ending(words[i], endings)
         return hashes, at, classes
 
-    drawn = training.where(F.length("text") <= longest).select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "text").limit(sample)
-    model = LogBilinearModel.fit([classify(tokens(r["text"]))[2] for r in drawn.collect()], frequent + endings)
+    runs = stored(count_runs(training, place, frequent, endings), "class_runs")
+    model = learn_from_runs(runs, frequent + endings)
     normalisers = model.normalisers()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,11 +290,7 @@ def score_texts(docs: DataFrame, frequent: int = 300, endings: int = 128, rememb
                 lengths = np.array([len(s) for s in split])
                 hashes, at, classes = classify([w for s in split for w in s])
                 first = np.cumsum(lengths) - lengths
-                end = classes[first + lengths - 1]
-                one, two = np.roll(classes, 1), np.roll(classes, 2)
-                one[first], two[first] = end, end
-                second = first[lengths > 1] + 1
-                two[second] = end[lengths > 1]
+                one, two = classes_before(classes, lengths)
                 natural = model.log_probabilities(one, two, classes, normalisers) / np.log(10)
                 rare = classes >= frequent
                 natural[rare] -= inside[classes[rare] - frequent]

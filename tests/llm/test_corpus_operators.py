@@ -2,6 +2,7 @@
 
 import math
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -40,6 +41,14 @@ def test_language_model_counts_are_exact(spark):
             assert r["score"] < 0
 
 
+def test_word_order_is_learned_from_long_texts(spark):
+    unseen = next(i for i in range(100) if zlib.crc32(str(i).encode()) % 5 == 1)  # an id that is held out
+    rows = [(None, "one two three four " * 1500), (unseen, "one two three four " * 5), (unseen, "four three two one " * 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    same, reverse = sorted((r["score"] for r in language_model.score_texts(docs, frequent=6, endings=4).where("held_out").collect()), reverse=True)
+    assert same > reverse / 3
+
+
 def test_model_probabilities_sum_to_one():
     model = language_model.LogBilinearModel.fit([np.array([1, 2, 3, 0] * 30)], 4)
     sums = model.normalisers()
