@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fdspark.llm import mixing, near_duplicates, packing, secrets, toxicity
-from fdspark.llm.jobs import GROWTH, MIXTURE
+from fdspark.llm.jobs import MIXTURE
 from fdspark.llm.tables import held_out, stored
 from fdspark.sources.tables import load_table
 
@@ -35,9 +35,9 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that languages and junk meet their target shares of tokens."""
+    """Repeat documents so that languages meet their target shares of tokens; only junk is left out."""
     labelled = mixing.labelled_domains(docs, load_table(spark, sf_dir, "labels"))
-    return mixing.mixed_documents(docs, mixing.mix(docs, labelled, MIXTURE, GROWTH))
+    return mixing.mixed_documents(docs, mixing.mix(docs, labelled, MIXTURE, kept=[d for d in MIXTURE if d != "junk"]))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def score_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return toxicity.score_documents(docs, labels).drop("spans")
 
 
-# Shares of all tokens, and the growth that leaves no language with a rate below 1: only junk gives way.
+# Shares of all tokens, and how many times the tokens of the documents the mixture holds.
 MIXTURE = {"en": 0.58, "de": 0.15, "fr": 0.145, "es": 0.105, "junk": 0.02}
 GROWTH = 1.1
 

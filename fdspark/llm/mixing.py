@@ -68,11 +68,11 @@ def domain_posteriors(counted: DataFrame, labelled: DataFrame, domains: Sequence
     return scored.withColumn("posterior", F.transform("shares", lambda x: x / total)).drop("logs", "top", "shares", "counts")
 
 
-def fit_rates(docs: DataFrame, targets: Sequence[float], most_steps: int = 40, tolerance: float = 1e-3) -> DataFrame:
+def fit_rates(docs: DataFrame, targets: Sequence[float], least: Column | None = None, most_steps: int = 40, tolerance: float = 1e-3) -> DataFrame:
     """Add `rate`, the number of times to use each document.
 
     `docs` has tokens and posterior. Least squares on the domains' expected tokens, by gradient steps from a rate of 1 that
-    are projected to rates of at least 0. A step is one distributed sum per domain. A domain that no document belongs to can't
+    are projected to rates of at least `least` (0 by default). A step is one distributed sum per domain. A domain that no document belongs to can't
     meet its target and is left out.
     """
     rate: Column = F.lit(1.0)
@@ -84,14 +84,15 @@ def fit_rates(docs: DataFrame, targets: Sequence[float], most_steps: int = 40, t
         errors = [(v - t) / s if s > 1 else 0.0 for v, t, s in zip(row, targets, start)]
         if all(abs(e) * s <= tolerance * max(t, 1.0) for e, s, t in zip(errors, start, targets)):
             break
-        rate = F.greatest(F.lit(0.0), rate - _dot(share, errors))
+        rate = F.greatest(F.lit(0.0) if least is None else least, rate - _dot(share, errors))
     return docs.withColumn("rate", rate)
 
 
-def mix(docs: DataFrame, labelled: DataFrame, weights: Mapping[str, float], growth: float = 1.0, markers: Sequence[str] = MARKERS) -> DataFrame:
+def mix(docs: DataFrame, labelled: DataFrame, weights: Mapping[str, float], growth: float = 1.0, markers: Sequence[str] = MARKERS, kept: Sequence[str] = ()) -> DataFrame:
     """Rates at which to use documents so that domains have the given shares of all tokens.
 
-    `labelled` has doc_id and domain. The mixture holds `growth` times the tokens of `docs`. Returns one row per document:
+    `labelled` has doc_id and domain. The mixture holds `growth` times the tokens of `docs`. With `kept`, it holds as many as the domains
+    named there need to meet their shares without losing any, and their documents have rates of at least 1. Returns one row per document:
     doc_id, text_key (a hash of the text), tokens, posterior (a probability for each domain, in the order of `weights`), domain (the
     likeliest), rate and copies, a whole number that is the rate on average. Without any labels, all rates are 1.
     """
@@ -100,9 +101,13 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: Mapping[str, float], grow
     tokens = scored.agg(F.sum("tokens")).first()[0] or 0.0
     known = labelled.where("doc_id is not null").limit(1).count() > 0
     whole = sum(weights.values())
-    fitted = fit_rates(scored, [growth * tokens * w / whole for w in weights.values()]) if known else scored.withColumn("rate", F.lit(1.0))
     chance = F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(1_000_003)) / 1_000_003
     domain = F.get(F.array(*[F.lit(d) for d in weights]), (F.array_position("posterior", F.array_max("posterior")) - 1).cast("int"))
+    if kept and tokens:
+        held = scored.agg(*[F.sum(F.col("tokens") * F.get("posterior", F.lit(k))) for k in range(len(weights))]).first()
+        growth = max(h * whole / (w * tokens) for h, (d, w) in zip(held, weights.items()) if d in kept)
+    least = F.when(domain.isin(*kept), 1.0).otherwise(0.0) if kept else None
+    fitted = fit_rates(scored, [growth * tokens * w / whole for w in weights.values()], least) if known else scored.withColumn("rate", F.lit(1.0))
     return fitted.select(
         "doc_id", "text_key", F.col("tokens").cast("long").alias("tokens"), "posterior", domain.alias("domain"), "rate",
         F.floor(F.col("rate") + chance).cast("int").alias("copies"),

@@ -5,6 +5,7 @@ import random
 import zlib
 from collections import Counter
 
+import corpus_pipeline
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -96,6 +97,15 @@ def test_rates_meet_the_targets(spark):
     assert mixing.mixed_documents(docs, mixed).columns == docs.columns
 
 
+def test_mixing_keeps_a_language_above_its_share(spark, tmp_path):
+    german, english = "der Hund und die Katze der Stadt und das Haus ", "the cat and the dog of the house "
+    rows = [(i, (german if i % 4 else english) * 5, "de" if i % 4 else "en") for i in range(80)]
+    docs = spark.createDataFrame([*rows, (80, "* $ % * $ % " * 9, "en"), (81, "* $ % * $ % " * 9, "en")], "doc_id long, text string, lang string")
+    docs.selectExpr("doc_id", "int(doc_id < 80) quality").write.parquet(str(tmp_path / "labels.parquet"))
+    mixed = corpus_pipeline.mix_sources(spark, docs, str(tmp_path))
+    assert {r["doc_id"] for r in mixed.select("doc_id").distinct().collect()} >= set(range(80))
+
+
 def test_urls_follow_the_longest_rule(spark):
     urls = {
         "http://a.Example.NET/en/x?y": ("a.example.net", "/en/x", "example.net/en/", "allow"), "https://b.net/de": ("b.net", "/de", "net/", "block"),
