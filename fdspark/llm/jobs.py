@@ -4,7 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fdspark.llm import language_model, mixing, near_duplicates, nearest, packing, secrets, sharding, toxicity, url_filter
+from fdspark.llm import (
+    language_model,
+    lexical_search,
+    mixing,
+    near_duplicates,
+    nearest,
+    packing,
+    phrases,
+    repeated_passages,
+    secrets,
+    sharding,
+    toxicity,
+    url_filter,
+)
 from fdspark.sources.tables import load_table
 
 
@@ -60,3 +73,18 @@ def search_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def score_language(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score all documents with the language model."""
     return language_model.score_texts(load_table(spark, sf_dir, "documents"))
+
+
+def search_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every benchmark item, the ten documents that share the weightiest terms with it."""
+    return lexical_search.search(load_table(spark, sf_dir, "documents"), load_table(spark, sf_dir, "benchmark"))
+
+
+def mine_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return phrases.collocations(load_table(spark, sf_dir, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Remove from all documents the passages of 20 words or more that occurred earlier."""
+    return repeated_passages.kept_digests(repeated_passages.earlier_passages(load_table(spark, sf_dir, "documents"), 20))
