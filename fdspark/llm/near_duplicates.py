@@ -98,16 +98,14 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sets, "doc_id long, shingles array<long>, sketch binary")
 
 
-def _compare(block: dict[str, np.ndarray], percent: int, nearest: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of different groups in one block that may be similar enough: both ids and the number of equal bytes.
+def _likely(block: dict[str, np.ndarray], percent: int, asking: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For the documents in `asking`, some at a time: their places in the block, and how many bytes their sketches share with every other.
 
-    The estimate may fall short of `percent` by four standard deviations. With `nearest`, each document has its best partner only.
+    Counts are 0 within a group and where the similarity can't reach `percent`. The estimate may fall short by four standard deviations.
     """
     share = percent / 100
     least = SKETCH * share - 4 * (SKETCH * share * (1 - share)) ** 0.5
-    groups, counts = np.unique(block["component"], return_counts=True)
-    asking = np.flatnonzero((block["component"] != groups[counts.argmax()]) | (nearest and len(groups) == len(block["component"])))
-    sketches, sizes, found = block["sketch"], block["n_shingles"], []
+    sketches, sizes = block["sketch"], block["n_shingles"]
     for at in range(0, len(asking), 64):
         rows = asking[at : at + 64]
         equal = (sketches[rows, None] == sketches[None]).sum(axis=2, dtype=np.int32)
@@ -115,24 +113,56 @@ def _compare(block: dict[str, np.ndarray], percent: int, nearest: bool) -> tuple
         apart = (block["component"][rows, None] != block["component"][None]) & (small * 100 >= large * percent)
         if block["lo"][0] != block["hi"][0]:  # documents of one part meet in a block of their own
             apart &= block["own"][rows, None] != block["own"][None]
-        equal[~apart] = 0
-        if nearest:
-            best = equal.argmax(axis=1)
-            one = np.flatnonzero(equal[np.arange(len(rows)), best] >= least)
-            other = best[one]
-        else:
-            one, other = np.nonzero(equal >= least)
-        found.append((block["doc_id"][rows[one]], block["doc_id"][other], equal[one, other]))
-    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
+        equal[~apart | (equal < least)] = 0
+        yield rows, equal
+
+
+def _nearest(block: dict[str, np.ndarray], percent: int) -> list[tuple[int, int, int]]:
+    """For each document the likeliest partner of another group: both ids and the number of equal bytes. The largest group doesn't ask."""
+    groups, counts = np.unique(block["component"], return_counts=True)
+    asking = np.flatnonzero((block["component"] != groups[counts.argmax()]) | (len(groups) == len(block["component"])))
+    out = []
+    for rows, equal in _likely(block, percent, asking):
+        best = equal.argmax(axis=1)
+        shared = equal[np.arange(len(rows)), best]
+        found = shared > 0
+        out += zip(block["doc_id"][rows[found]].tolist(), block["doc_id"][best[found]].tolist(), shared[found].tolist())
+    return out
+
+
+def _joining(block: dict[str, np.ndarray], percent: int) -> list[tuple[int, int, int]]:
+    """Links that join the groups of a block as far as any links do, confirmed on full sets: fewer than there are groups."""
+    groups, counts = np.unique(block["component"], return_counts=True)
+    places = np.searchsorted(groups, block["component"])
+    root = np.arange(len(groups))  # of every group, kept flat
+    sets, out = block["shingles"], []
+    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    for rows, equal in _likely(block, percent, np.flatnonzero(places != counts.argmax())):
+        for row, shared in zip(rows.tolist(), equal):
+            others = np.flatnonzero(shared)
+            others = others[np.argsort(-shared[others], kind="stable")]
+            while len(others := others[root[places[others]] != root[places[row]]]):
+                tried, others = others[:32], others[32:]
+                known = np.isin(np.concatenate([sets[i] for i in tried]), sets[row])
+                common = np.add.reduceat(known, np.cumsum(sizes[tried]) - sizes[tried], dtype=np.int64)
+                for other in tried[common * 100 >= (sizes[tried] + sizes[row] - common) * percent].tolist():
+                    one, two = root[places[row]], root[places[other]]
+                    if one != two:
+                        root[root == two] = one
+                        out.append((int(block["doc_id"][row]), int(block["doc_id"][other]), int(shared[other])))
+    return out
 
 
 def likely_pairs(met: DataFrame, sets: DataFrame, percent: int, nearest: bool, block_rows: int = 2000) -> DataFrame:
     """Pairs of documents of different groups that meet in a table and have similar sketches: a, b and equal.
 
-    `met` has key, doc_id, n_shingles, component and members, the number of documents under the key. A key with more than
-    `block_rows` of them is split into parts, and every two parts are compared in a block of their own.
+    With `nearest`, every document names its likeliest partner. Otherwise the pairs are confirmed links, as many as join all groups that
+    have links in the table. `met` has key, doc_id, n_shingles, component and members, the number of documents under the key. A key with
+    more than `block_rows` of them is split into parts, and every two parts are compared in a block of their own.
     """
     names = ["key", "lo", "hi", "own", "doc_id", "component", "n_shingles"]
+    compare_block = _nearest if nearest else _joining
+    wide = ["sketch"] if nearest else ["sketch", "shingles"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def blocks() -> Iterator[dict[str, np.ndarray]]:
@@ -142,6 +172,8 @@ def likely_pairs(met: DataFrame, sets: DataFrame, percent: int, nearest: bool, b
                     continue
                 rows = {n: batch.column(n).to_numpy() for n in names}
                 rows["sketch"] = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH)
+                if not nearest:
+                    rows["shingles"] = np.fromiter((s.values.to_numpy() for s in batch.column("shingles")), object, batch.num_rows)
                 rows = {n: np.concatenate([kept[n], v]) if kept else v for n, v in rows.items()}
                 changes = (np.diff(rows["key"]) != 0) | (np.diff(rows["lo"]) != 0) | (np.diff(rows["hi"]) != 0)
                 edges = [0, *(np.flatnonzero(changes) + 1).tolist()]
@@ -151,21 +183,23 @@ def likely_pairs(met: DataFrame, sets: DataFrame, percent: int, nearest: bool, b
             if kept:
                 yield kept
 
-        pending, size = [], 0
+        def packed(pairs: list[tuple[int, int, int]]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*pairs)], ["a", "b", "equal"])
+
+        pending: list[tuple[int, int, int]] = []
         for block in blocks():
-            pending.append(_compare(block, percent, nearest))
-            size += len(pending[-1][0])
-            if size > 50_000 or len(pending) > 20_000:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*pending)], ["a", "b", "equal"])
-                pending, size = [], 0
+            pending += compare_block(block, percent)
+            if len(pending) > 50_000:
+                yield packed(pending)
+                pending = []
         if pending:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*pending)], ["a", "b", "equal"])
+            yield packed(pending)
 
     parts = F.ceil(F.col("members") / block_rows).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     placed = met.withColumn("parts", parts).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     placed = placed.withColumn("lo", F.least("own", "other")).withColumn("hi", F.greatest("own", "other"))
-    rows = placed.join(sets.select("doc_id", "sketch"), "doc_id").select(*names, "sketch")
+    rows = placed.join(sets.select("doc_id", *wide), "doc_id").select(*names, *wide)
     return rows.repartition("key", "lo", "hi").sortWithinPartitions("key", "lo", "hi").mapInArrow(compare, "a long, b long, equal long")
 
 
@@ -222,8 +256,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: i
         likely = likely_pairs(placed, sets, percent, nearest)
         if nearest:
             likely = likely.groupBy("a").agg(F.max_by("b", F.struct("equal", "b")).alias("b"))
-        pairs = stored(likely.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-        more = confirmed(pairs, sets, percent)
+        more = stored(likely.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+        if nearest:
+            more = confirmed(more, sets, percent)
         links = stored(more if links is None else links.union(more), "links")
         groups = components(links)
 

@@ -138,22 +138,29 @@ def _configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> lis
     n = len(sizes)
     upto = itertools.chain.from_iterable(itertools.combinations_with_replacement(range(n), r) for r in (1, 2, 3))
     members = np.array([c + (n,) * (3 - len(c)) for c in upto if sum(sizes[i] for i in c) <= capacity])
-    basis, chosen = np.eye(n), [(i, n, n) for i in range(n)]
+    inverse, chosen = np.eye(n), [(i, n, n) for i in range(n)]  # of the basis, whose columns are the chosen configurations
     for _ in range(60 * n):  # every basis on the way is a valid answer
-        inverse = np.linalg.inv(basis)
-        used = inverse @ demand
+        used = (inverse * demand).sum(axis=1)
         prices = np.append(inverse.sum(axis=0), 0.0)
         values = prices[members].sum(axis=1)
         best = int(values.argmax())
         if values[best] <= 1 + 1e-9:
             break
         column = np.bincount(members[best], minlength=n + 1)[:n].astype(float)
-        change = inverse @ column
+        change = (inverse * column).sum(axis=1)
         ratios = np.where(change > 1e-9, used / np.where(change > 1e-9, change, 1), np.inf)
         leaving = int(ratios.argmin())
-        basis[:, leaving] = column
+        row = inverse[leaving] / change[leaving]
+        inverse -= change[:, None] * row
+        inverse[leaving] = row
         chosen[leaving] = tuple(members[best])
-    return [(tuple(int(i) for i in c if i < n), int(u + 1e-6)) for c, u in zip(chosen, np.linalg.solve(basis, demand)) if u >= 1 - 1e-6]
+    left, counts = demand.astype(np.int64), []
+    for config, use in zip(chosen, (inverse * demand).sum(axis=1)):
+        needed = np.bincount([i for i in config if i < n], minlength=n)
+        times = max(0, min(int(use + 1e-6), int((left[needed > 0] // needed[needed > 0]).min())))
+        left -= times * needed
+        counts.append(times)
+    return [(tuple(int(i) for i in c if i < n), times) for c, times in zip(chosen, counts) if times]
 
 
 def plan_sequences(counts: dict[int, int], capacity: int, groups: int = 100) -> list[tuple[tuple[int, ...], int]]:

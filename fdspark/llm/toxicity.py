@@ -82,22 +82,12 @@ class ToxicTagger:
     slope: float = 1.0
     offset: float = -1.0
 
-    def marginals(self, texts: list[str | None], remembered: dict[str, float]) -> tuple[np.ndarray, np.ndarray]:
-        """The probability of the toxic state for every word of every text, and the texts' word counts."""
-
-        class Scores(dict):
-            def __missing__(scores, word: str) -> float:
-                score = self.bias + float(self.features[word_features(word)].sum())
-                if len(scores) < 500_000:
-                    scores[word] = score
-                return score
-
-        scores = Scores(remembered)
+    def marginals(self, texts: list[str | None], scores: dict[str, float]) -> tuple[np.ndarray, np.ndarray]:
+        """The probability of the toxic state for every word of every text, and the texts' word counts. `scores` are this tagger's WordScores."""
         found = []
         for text in texts:
             words = (text or "").lower().split()
             found.append(np.fromiter(map(scores.__getitem__, words), np.float64, len(words)))
-        remembered.update(scores)
         lengths = np.array([len(x) for x in found], dtype=np.int64)
         forward, backward = chain_odds(np.concatenate([*found, np.zeros(0)]), lengths, self.moves)
         odds = forward * backward
@@ -111,6 +101,20 @@ class ToxicTagger:
         return 1 / (1 + np.exp(-np.clip(self.slope * np.log(expected + 1e-3) + self.offset, -30, 30)))
 
 
+class WordScores(dict):
+    """Log-odds of words under a tagger, worked out when first asked for. At most `remembered` words are kept."""
+
+    def __init__(self, model: ToxicTagger, remembered: int = 200_000):
+        super().__init__()
+        self.model, self.remembered = model, remembered
+
+    def __missing__(self, word: str) -> float:
+        score = self.model.bias + float(self.model.features[word_features(word)].sum())
+        if len(self) < self.remembered:
+            self[word] = score
+        return score
+
+
 def fit_tagger(texts: Iterable[str], toxic: Iterable[int], toxic_share: float | None = None, rounds: int = 30, least_ratio: float = 20.0, least_share: float = 0.02) -> ToxicTagger:
     """Learn from documents with a label each. With only one label in the sample, nothing is found toxic.
 
@@ -183,17 +187,16 @@ def train_tagger(docs: DataFrame, labels: DataFrame, most: int = 2000, longest:
     return fit_tagger(rows["text"], rows["toxic"], known.agg(F.avg("toxic")).first()[0])
 
 
-def toxicity(text: Column, model: ToxicTagger) -> Column:
+def toxicity(text: Column, model: ToxicTagger, texts_at_once: int = 200) -> Column:
     """A struct of the text's score and the offsets of its toxic words, in characters, end exclusive.
 
-    A null or empty text is scored as one without toxic words.
+    A null or empty text is scored as one without toxic words. A task holds the words of `texts_at_once` texts at a time.
     """
-    remembered: dict[str, float] = {}
+    spans_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+    known: list[WordScores] = []
 
-    @F.arrow_udf(RESULT)
-    def score(column: pa.Array) -> pa.Array:
-        texts = column.to_pylist()
-        marginals, lengths = model.marginals(texts, remembered)
+    def scored(texts: list[str | None]) -> pa.Array:
+        marginals, lengths = model.marginals(texts, known[0])
         ends = np.cumsum(lengths)
         toxic = np.flatnonzero(marginals > 0.5)
         owners = np.searchsorted(ends, toxic, side="right")
@@ -201,10 +204,13 @@ def toxicity(text: Column, model: ToxicTagger) -> Column:
         for i in np.unique(owners).tolist():
             places = [m.span() for m in re.finditer(r"\S+", texts[i])]
             spans[i] = [{"start": places[k][0], "end": places[k][1]} for k in (toxic[owners == i] - ends[i] + lengths[i]).tolist()]
-        return pa.StructArray.from_arrays(
-            [pa.array(model.document_scores(marginals, lengths)), pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
-            ["score", "spans"],
-        )
+        return pa.StructArray.from_arrays([pa.array(model.document_scores(marginals, lengths)), pa.array(spans, spans_type)], ["score", "spans"])
+
+    @F.arrow_udf(RESULT)
+    def score(column: pa.Array) -> pa.Array:
+        if not known:
+            known.append(WordScores(model))
+        return pa.concat_arrays([scored(column.slice(at, texts_at_once).to_pylist()) for at in range(0, max(len(column), 1), texts_at_once)])
 
     return score(text)
 
