@@ -25,6 +25,7 @@ statistic is then computed separately per value of `by`.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -92,19 +93,30 @@ def _with_candidates(spark: SparkSession, result: DataFrame, candidates: Sequenc
 
 
 def fan_out(df: DataFrame, candidates: Sequence[Candidate], by: Sequence[str] = (), deltas: Sequence[int] | None = None) -> DataFrame:
-    """One record (by..., __w, cid, x, b[, dl]) per input row and candidate."""
+    """One record (by..., __w, cid, x, b[, dl]) per input row and candidate.
+
+    The candidates are one constant array of column positions, so the generated code does not grow with their number.
+    """
     types = _types(df)
-    elems = []
-    for i, (lhs, rhs) in enumerate(candidates):
-        parts = [
-            F.lit(i).alias("cid"),
-            F.array(*[_as_text(col(c), types[c]) for c in lhs]).alias("x"),
-            _as_text(col(rhs), types[rhs]).alias("b"),
-        ]
-        if deltas is not None:
-            parts.append(F.lit(int(deltas[i])).alias("dl"))
-        elems.append(F.struct(*parts))
-    return df.select(*[col(c) for c in by], _weight(df).alias(WEIGHT), F.inline(F.array(*elems)))
+    used = list(dict.fromkeys(c for lhs, rhs in candidates for c in (*lhs, rhs)))
+    place = {c: i for i, c in enumerate(used)}
+    deepest = max(len(lhs) for lhs, _ in candidates)
+    plans = [
+        {"cid": i, "lhs": [place[c] for c in lhs], "rhs": place[rhs], "dl": int(deltas[i]) if deltas is not None else None}
+        for i, (lhs, rhs) in enumerate(candidates)
+    ]
+    plan = F.from_json(F.lit(json.dumps(plans)), "array<struct<cid: int, lhs: array<int>, rhs: int, dl: int>>")
+    cells = F.array(*[_as_text(col(c), types[c]) for c in used]).alias("__cells")
+    rows = df.select(*[col(c) for c in by], _weight(df).alias(WEIGHT), cells, F.explode(plan).alias("__c"))
+    values = F.array(*[F.get("__cells", F.get("__c.lhs", F.lit(i))) for i in range(deepest)])
+    return rows.select(
+        *[col(c) for c in by],
+        WEIGHT,
+        "__c.cid",
+        F.slice(values, F.lit(1), F.size("__c.lhs")).alias("x"),
+        F.get("__cells", F.col("__c.rhs")).alias("b"),
+        *(["__c.dl"] if deltas is not None else []),
+    )
 
 
 def pair_counts(df: DataFrame, candidates: Sequence[Candidate], by: Sequence[str] = ()) -> DataFrame:
@@ -226,6 +238,17 @@ def exact_refutations(df: DataFrame, candidates: Sequence[Candidate], by: Sequen
     return flags.join(mapping, ["did", "j"]).select(*by, "cid", (F.col("pure") == 0).alias("refuted"), (F.col("small") == 1).alias("small_impure"))
 
 
+def hash_differences(df: DataFrame, candidates: Sequence[Candidate]) -> DataFrame:
+    """Whether dependent hashes differ within a determinant group: (cid, refuted).
+
+    The verdict is that of `exact_refutations`. Every candidate has a record of its own with two
+    fixed-width buffers, which is the cheaper form when few dependents share a determinant.
+    """
+    hashed = fan_out(df, candidates).select("cid", "x", _value_hash(F.col("b")).alias("b"))
+    groups = hashed.groupBy("cid", "x").agg(F.min("b").alias("lo"), F.max("b").alias("hi"))
+    return groups.groupBy("cid").agg(F.max(F.col("lo") != F.col("hi")).alias("refuted"))
+
+
 def hash_injective_columns(df: DataFrame, columns: Sequence[str]) -> set[str]:
     """Columns whose non-NULL values all have different 64-bit hashes.
 

@@ -2,8 +2,7 @@
 
 The search walks the attribute lattice one determinant size at a time. Per
 level it drops candidates that an accepted dependency with the same dependent
-already covers (minimality), screens the rest on growing repeatable samples
-when the level is large, and scores the survivors on all rows in one shared
+already covers (minimality) or that samples refute, and scores the survivors on all rows in one shared
 pass per batch. Only candidate names and one verdict per candidate reach the
 driver. When the whole lattice is small, every level is scored in one pass and
 minimality is applied afterwards; the answer is the same.
@@ -14,7 +13,6 @@ Result schema (the Dependencies table):
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -26,6 +24,7 @@ from ..functions.sampling import SCREEN_FRACTIONS, in_sample, sample_bucket
 from ..functions.text import col
 from ..operators import measures as M
 from .candidates import Candidate, Found, all_candidates, lattice_level, minimal
+from .cluster_screen import ClusterScreen
 
 RESULT_SCHEMA = T.StructType(
     [
@@ -46,12 +45,10 @@ DEFAULT_MAX_LHS = 3
 SINGLE_PASS_LIMIT = 512
 # Determinants per exact pass and candidates per scoring pass; keeps plans and generated code small.
 EXACT_BATCH = 128
-SCORE_BATCH = 256
+SCORE_BATCH = 2048
 # Determinants per pass on a sample: samples are small, so fewer, larger passes cost less.
 SCREEN_BATCH = 512
-# Screen a level on samples only when it has at least this many candidates,
-# and use only samples expected to hold at least this many rows.
-SCREEN_MIN_CANDIDATES = 200
+# Use only nested samples expected to hold at least this many rows.
 SCREEN_MIN_ROWS = 200
 
 
@@ -70,13 +67,9 @@ def _exact_map(base: DataFrame, cands: list[Candidate], injective: set[str] | No
     """
     injective = injective or set()
     out: dict[Candidate, bool] = {}
-    by_lhs: dict[tuple[str, ...], list[Candidate]] = {}
-    for c in cands:
-        by_lhs.setdefault(c[0], []).append(c)
     survivors: list[Candidate] = []
-    for chunk in _batches(list(by_lhs.values()), EXACT_BATCH):
-        batch = [c for g in chunk for c in g]
-        for r in M.exact_refutations(base, batch).collect():
+    for batch in _batches(cands, SCORE_BATCH):
+        for r in M.hash_differences(base, batch).collect():
             c = batch[r["cid"]]
             if r["refuted"]:
                 out[c] = False
@@ -187,14 +180,15 @@ def discover_dependencies(
     max_lhs: int = DEFAULT_MAX_LHS,
     measure: str = "min_purity",
     key: str | None = None,
-    screen: bool | None = None,
+    sample_rows: int = 10_000,
 ) -> DataFrame:
     """Run any mix of the exact, soft and delta searches over one persisted input.
 
     Exact results prune the soft and delta searches. `measure` is `min_purity`
     (the minimum group purity) or `peak_ratio` (largest pair count over largest
-    group size). `key` names a column for repeatable sampling; screening runs on
-    large levels when a key is given, unless `screen` says otherwise. Returns the
+    group size). `key` names a column that is left out of the search unless `columns` has it.
+    A wide lattice is screened on samples of about `sample_rows` rows a column (see ClusterScreen); what
+    they leave is decided on all rows, so the size of the samples changes the cost, not the answer. Returns the
     Dependencies table, one row per minimal dependency and kind.
     """
     if measure not in ("min_purity", "peak_ratio"):
@@ -206,36 +200,34 @@ def discover_dependencies(
         raise ValueError(f"unknown columns: {missing}")
     max_lhs = max(0, min(max_lhs, len(columns) - 1))
     base = M.weighted_rows(df.select(*[col(c) for c in columns]), columns).persist(StorageLevel.MEMORY_AND_DISK)
-    screener: Screen | None = None
+    screen: ClusterScreen | None = None
     shared: _SharedScores | None = None
     try:
         n_distinct = base.count()
-        single = len(all_candidates(columns, max_lhs)) <= SINGLE_PASS_LIMIT
-        if key is not None and screen is not False and not single:
-            screener = Screen(df, columns, key, n_rows=n_distinct)
-        rows: list[tuple] = []
         if n_distinct == 0 or max_lhs == 0:
             return spark.createDataFrame([], RESULT_SCHEMA)
-        found_exact = Found()
-        if single:
+        if len(all_candidates(columns, max_lhs)) <= SINGLE_PASS_LIMIT:
             # One fan-out for every kind: pair counts of all candidates, kept for this call.
             shared = _SharedScores(base, all_candidates(columns, max_lhs))
-        if exact:
-            exact_found = _search_exact(base, columns, max_lhs, single, screener, screen, shared)
+        else:
+            screen = ClusterScreen(base, columns, n_distinct, max_lhs, tau if measure == "min_purity" else None, delta, sample_rows)
+        rows: list[tuple] = []
+        holding = Found()
+        if exact or screen is not None:  # a wide search of another kind need not look at what holds exactly
+            exact_found = _search_exact(base, columns, max_lhs, screen, shared)
             for c in exact_found:
-                found_exact.add(*c)
-            rows += _rows("exact", [(c, 1.0, 0) for c in exact_found])
+                holding.add(*c)
+            if exact:
+                rows += _rows("exact", [(c, 1.0, 0) for c in exact_found])
         if tau is not None:
-            rows += _rows("soft", [(c, s, None) for c, s in _search_soft(base, columns, max_lhs, tau, measure, single, found_exact, shared)])
+            rows += _rows("soft", [(c, s, None) for c, s in _search_soft(base, columns, max_lhs, tau, measure, holding, screen, shared)])
         if delta is not None:
-            rows += _rows("delta", [(c, None, d) for c, d in _search_delta(base, columns, max_lhs, int(delta), single, found_exact if exact else None, screener, screen, shared)])
+            rows += _rows("delta", [(c, None, d) for c, d in _search_delta(base, columns, max_lhs, int(delta), holding if exact else None, holding, screen, shared)])
         return spark.createDataFrame(rows, RESULT_SCHEMA)
     finally:
         if shared is not None:
             shared.close()
         base.unpersist()
-        if screener is not None:
-            screener.close()
 
 
 class _SharedScores:
@@ -264,18 +256,15 @@ class _SharedScores:
         self.pairs.unpersist()
 
 
-def _search_exact(base: DataFrame, columns, max_lhs, single, screener, screen, shared=None) -> list[Candidate]:
-    if single:
-        cands = all_candidates(columns, max_lhs)
+def _search_exact(base: DataFrame, columns, max_lhs, screen: ClusterScreen | None = None, shared=None) -> list[Candidate]:
+    if shared is not None:
         scores = shared.scores()
-        return minimal([c for c in cands if c in scores and scores[c][0]])
+        return minimal([c for c in all_candidates(columns, max_lhs) if c in scores and scores[c][0]])
     injective = M.hash_injective_columns(base, columns)
     found = Found()
     out: list[Candidate] = []
     for depth in range(1, max_lhs + 1):
-        cands = found.prune(lattice_level(columns, depth))
-        if screener is not None and (screen or len(cands) >= SCREEN_MIN_CANDIDATES):
-            cands = screener.exact(cands)
+        cands = found.prune(screen.exact(lattice_level(columns, depth)))
         holds = _exact_holds(base, cands, injective)
         for c in cands:
             if c in holds:
@@ -284,84 +273,45 @@ def _search_exact(base: DataFrame, columns, max_lhs, single, screener, screen, s
     return out
 
 
-def _search_soft(base: DataFrame, columns, max_lhs, tau, measure, single, found_exact: Found, shared=None) -> list[tuple[Candidate, float]]:
+def _search_soft(base: DataFrame, columns, max_lhs, tau, measure, holding: Found, screen: ClusterScreen | None = None, shared=None) -> list[tuple[Candidate, float]]:
     idx = 1 if measure == "min_purity" else 2
 
     def is_soft(v) -> bool:
         return tau <= v[idx] < 1.0
 
-    if single:
-        cands = all_candidates(columns, max_lhs)
+    if shared is not None:
         scores = shared.scores()
-        soft = [c for c in cands if c in scores and is_soft(scores[c])]
+        soft = [c for c in all_candidates(columns, max_lhs) if c in scores and is_soft(scores[c])]
         return [(c, scores[c][idx]) for c in minimal(soft)]
     found = Found()
-    holding = Found()
     out: list[tuple[Candidate, float]] = []
-    injective = M.hash_injective_columns(base, columns) if measure == "min_purity" and tau > 0 else set()
     for depth in range(1, max_lhs + 1):
-        # A superset of a holding dependency holds too, so it cannot be soft.
-        cands = [c for c in found.prune(lattice_level(columns, depth)) if not found_exact.covers(*c) and not holding.covers(*c)]
-        if measure == "min_purity" and tau > 0:
-            cands = _purity_bound(base, cands, tau, injective, holding)
+        cands = lattice_level(columns, depth)
+        if measure == "min_purity":
+            cands = screen.soft(cands)
+        # What holds exactly has a score of 1, so it is not soft.
+        cands = holding.prune(found.prune(cands))
         scores = _scores(base, cands)
         for c in cands:
-            if c not in scores:
-                continue
-            v = scores[c]
-            if is_soft(v):
+            if c in scores and is_soft(scores[c]):
                 found.add(*c)
-                out.append((c, v[idx]))
-            elif v[0]:
-                holding.add(*c)
+                out.append((c, scores[c][idx]))
     return out
 
 
-def _purity_bound(base: DataFrame, cands: list[Candidate], tau: float, injective: set[str], holding: Found) -> list[Candidate]:
-    """Drop candidates that cannot reach min_purity >= tau, before scoring them value by value.
-
-    A group of n rows holding two values has purity at most (n - 1) / n, which
-    is below tau when n < 1 / (1 - tau). One hash pass per batch of
-    determinants finds impure groups that small; candidates with none that
-    are hash-pure everywhere hold exactly (when their dependent hashes without
-    collisions) and are recorded as holding. Only the rest are scored.
-    """
-    if tau >= 1.0:
-        return cands
-    small = int(math.ceil(1.0 / (1.0 - tau) - 1e-9))
-    keep: list[Candidate] = []
-    by_lhs: dict[tuple[str, ...], list[Candidate]] = {}
-    for c in cands:
-        by_lhs.setdefault(c[0], []).append(c)
-    for chunk in _batches(list(by_lhs.values()), EXACT_BATCH):
-        batch = [c for g in chunk for c in g]
-        for r in M.exact_refutations(base, batch, small_group=small).collect():
-            c = batch[r["cid"]]
-            if r["small_impure"]:
-                continue
-            if not r["refuted"] and c[1] in injective:
-                holding.add(*c)
-                continue
-            keep.append(c)
-    return keep
-
-
-def _search_delta(base: DataFrame, columns, max_lhs, delta, single, found_exact: Found | None, screener, screen, shared=None) -> list[tuple[Candidate, int]]:
-    if single:
-        cands = all_candidates(columns, max_lhs)
+def _search_delta(base: DataFrame, columns, max_lhs, delta, found_exact: Found | None, holding: Found, screen: ClusterScreen | None = None, shared=None) -> list[tuple[Candidate, int]]:
+    if shared is not None:
         dist = shared.distances(delta)
-        qual = [c for c in cands if c in dist and dist[c] <= delta]
-        mins = minimal(qual)
-        if found_exact is not None:
-            mins = [c for c in mins if not found_exact.covers(*c)]
-        return [(c, dist[c]) for c in mins]
+        qual = [c for c in all_candidates(columns, max_lhs) if c in dist and dist[c] <= delta]
+        return [(c, dist[c]) for c in minimal(qual) if found_exact is None or not found_exact.covers(*c)]
     found = Found()
     out: list[tuple[Candidate, int]] = []
     for depth in range(1, max_lhs + 1):
-        cands = [c for c in found.prune(lattice_level(columns, depth)) if found_exact is None or not found_exact.covers(*c)]
-        if screener is not None and (screen or len(cands) >= SCREEN_MIN_CANDIDATES):
-            cands = screener.delta(cands, delta)
-        dist = _distances(base, cands, delta)
+        cands = found.prune(screen.delta(lattice_level(columns, depth)))
+        if found_exact is not None:
+            cands = found_exact.prune(cands)
+        known = {c: 0 for c in cands if holding.covers(*c)}
+        dist = known | _distances(base, [c for c in cands if c not in known], delta)
         for c in cands:
             if c in dist and dist[c] <= delta:
                 found.add(*c)

@@ -88,18 +88,17 @@ def test_level_wise_search_equals_single_pass(spark, monkeypatch):
     assert single == levels
 
 
-def test_screening_does_not_change_the_answer(spark, monkeypatch):
+@pytest.mark.parametrize("sample_rows", [1, 15, 10_000])
+def test_screening_does_not_change_the_answer(spark, monkeypatch, sample_rows):
     rng = random.Random(9)
-    cols = ["c0", "c1", "c2", "c3"]
-    rows = [(str(i), *(rng.choice(["p", "q"]) for _ in cols[1:])) for i in range(60)]
-    rows = [(r[0], r[1], r[2], r[1] + r[2]) for r in rows]
-    df = table(spark, ["k", *cols], [(str(i), *r) for i, r in enumerate(rows)])
-    plain = found(D.discover_exact(df, columns=cols))
+    cols = ["c0", "c1", "c2", "c3", "c4"]
+    rows = [(str(i // 2), *(rng.choice(["pq", "q", "xyz", None, ""]) for _ in cols[1:4])) for i in range(60)]
+    rows = [(*r, (r[1] or "") + (r[2] or "") if rng.random() < 0.97 else "pqr") for r in rows]
+    df = table(spark, cols, rows)
     monkeypatch.setattr(D, "SINGLE_PASS_LIMIT", 0)
-    monkeypatch.setattr(D, "SCREEN_MIN_CANDIDATES", 0)
-    monkeypatch.setattr(D, "SCREEN_MIN_ROWS", 0)
-    screened = found(D.discover_exact(df, columns=cols, key="k"))
-    assert plain == screened == brute_exact(rows, cols)
+    got = found(D.discover_dependencies(df, exact=False, tau=0.8, delta=1, columns=cols, sample_rows=sample_rows))
+    assert got == sorted(brute_soft(rows, cols, 0.8) + brute_delta(rows, cols, 1))
+    assert found(D.discover_exact(df, columns=cols)) == brute_exact(rows, cols)
 
 
 def test_result_does_not_depend_on_partitioning(spark):
