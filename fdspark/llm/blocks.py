@@ -104,6 +104,17 @@ def found_keys(found: list[dict] | None) -> np.ndarray:
     return np.concatenate(sent) if sent else np.zeros(0, np.uint64)
 
 
+def among(keys: np.ndarray, wanted: np.ndarray, slots: int = 1 << 22) -> np.ndarray:
+    """Which of many keys are among the wanted ones. A table of their lowest bits rules most others out first."""
+    last = np.uint64(slots - 1)
+    table = np.zeros(slots, bool)
+    table[wanted & last] = True
+    found = table[keys & last]
+    likely = np.flatnonzero(found)
+    found[likely] = np.isin(keys[likely], wanted)
+    return found
+
+
 def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """The rows of all batches, one at a time."""
     for batch in batches:

@@ -63,8 +63,9 @@ def language_blocks(docs: DataFrame, most_bytes: int = 4 << 20) -> DataFrame:
 
 def phrase_places(words: list[bytes], lang: str, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For every length up to `longest`: the places where phrases start, and their hashes."""
-    hashes = B.word_hashes(words) ^ np.uint64(xxhash.xxh3_64_intdigest(lang))
-    breaks = np.concatenate([[0], np.cumsum(np.fromiter((w == BREAK for w in words), bool, len(words)))])
+    seed = np.uint64(xxhash.xxh3_64_intdigest(lang))
+    hashes = B.word_hashes(words) ^ seed
+    breaks = np.concatenate([[0], np.cumsum(hashes == (B.word_hashes([BREAK]) ^ seed))])
     for length in range(1, longest + 1):
         starts = np.flatnonzero(breaks[length:] == breaks[: max(0, len(breaks) - length)])
         yield length, starts, B.run_hashes(hashes, length)[starts]
@@ -99,7 +100,7 @@ def frequent_phrases(texts: DataFrame, support: int, longest: int, shards: int)
         for row in B.rows_of(batches):
             words, candidates = piece_words(row["text"]), B.found_keys(row["found"])
             for length, starts, hashes in phrase_places(words, row["lang"], longest):
-                found = np.isin(B.ranged_keys(hashes, parts), candidates)
+                found = B.among(B.ranged_keys(hashes, parts), candidates)
                 _, first, counts = np.unique(hashes[found], return_index=True, return_counts=True)
                 phrases = [b" ".join(words[at : at + length]) for at in starts[found][first].tolist()]
                 yield pa.RecordBatch.from_arrays([pa.array([row["lang"]] * len(phrases), pa.string()), pa.array(phrases, pa.binary()), pa.array(counts)], ["lang", "phrase", "n"])

@@ -75,7 +75,7 @@ class Block:
         """The places of the windows of two anchors' length that hold one of the anchors in `hits`, and all windows' hashes."""
         starts, hashes = self.runs(2 * anchor)
         anchors = B.run_hashes(self.hashes, anchor)
-        known = np.concatenate([[0], np.cumsum(np.isin(B.ranged_keys(anchors, parts), hits))])
+        known = np.concatenate([[0], np.cumsum(B.among(B.ranged_keys(anchors, parts), hits))])
         return starts[known[starts + anchor + 1] > known[starts]], hashes
 
 
@@ -138,7 +138,7 @@ def earlier_passages(docs: DataFrame, window: int = 20) -> DataFrame:
             repeated = np.ones(len(starts), bool)
             repeated[np.unique(hashes[starts], return_index=True)[1]] = False
             sent = [np.frombuffer(f["keys"], np.uint64) for f in row["found"] or []]
-            repeated |= np.isin(hashes[starts], np.concatenate(sent) if sent else np.zeros(0, np.uint64))
+            repeated |= B.among(hashes[starts], np.concatenate(sent) if sent else np.zeros(0, np.uint64))
             edges = np.zeros(len(block.hashes) + 1, np.int64)
             edges[starts[repeated]] += 1
             edges[starts[repeated] + window] -= 1
