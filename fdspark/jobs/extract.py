@@ -83,7 +83,7 @@ SELECT column_name, value, COUNT(*) AS n FROM ({_LONG_DATA_SQL}) t GROUP BY colu
 def uninformative_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Columns holding one value ('constant') or a different value in every row ('key')."""
     ve = _extract(spark, base_dir)
-    counts = profiling.profile_counts(ve, ve.columns)
+    counts = profiling.distinct_counts(ve, ve.columns)
     n_rows = ve.count()
     return counts.select(
         "column_name",

@@ -41,10 +41,17 @@ def value_frequencies(df: DataFrame, columns: Sequence[str], by: Sequence[str] =
     return long_form(df, columns, by).groupBy(*by, "position", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
+def for_every_column(counted: DataFrame, columns: Sequence[str], *numbers: str) -> DataFrame:
+    """The counts by position with a row for every column: (position, column_name, numbers...). A column of an empty table has 0."""
+    table = counted.sparkSession.createDataFrame(list(enumerate(columns)), "position int, column_name string")
+    return table.join(counted.select("position", *numbers), "position", "left").fillna(0, list(numbers))
+
+
 def distinct_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Exact distinct values per column, NULL and '' each counting: (by..., position, column_name, n_distinct)."""
     freq = value_frequencies(df, columns, by)
-    return freq.groupBy(*by, "position", "column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
+    counted = freq.groupBy(*by, "position", "column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
+    return counted if by else for_every_column(counted, columns, "n_distinct")
 
 
 def blank_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -79,7 +86,7 @@ def adjacent_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         return df.sparkSession.createDataFrame([], "position int, left string, right string, n_pair long")
     names = F.array(*[F.lit(c) for c in columns])
     pairs = df.select(F.inline(F.array(*elems))).distinct()
-    counted = pairs.groupBy("position").agg(F.count(F.lit(1)).alias("n_pair"))
+    counted = for_every_column(pairs.groupBy("position").agg(F.count(F.lit(1)).alias("n_pair")), columns[:-1], "n_pair")
     return counted.select(
         "position",
         F.element_at(names, F.col("position") + 1).alias("left"),

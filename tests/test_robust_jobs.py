@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import Row
 
-from fdspark.jobs import snapshot, streams
+from fdspark.jobs import extract, snapshot, streams
 from fdspark.plans.discovery import discover_dependencies
 from fdspark.sources.delimited import write_delimited_file
 from fdspark.streaming import snapshot_stream as S
@@ -77,3 +77,11 @@ def test_mismatches_without_rows(spark):
     assert mapping_mismatches(pairs, spark.createDataFrame([], "code string, label string, n long")).first() == (0, 0)
     counts = spark.createDataFrame([("a", 2)], "field_name string, n_rows long")
     assert sorted(map(tuple, snapshot._for_each(spark, ["field_name"], [("a",), ("b",)], counts).collect())) == [("a", 2), ("b", 0)]
+
+
+def test_profiles_of_an_empty_extract_have_a_row_for_every_column(spark):
+    root = tempfile.mkdtemp(prefix="fdspark-jobs-")
+    spark.createDataFrame([], "record_id long, a string, b string, c string").write.parquet(os.path.join(root, "voter_extract.parquet"))
+    assert sorted(map(tuple, extract.distinct_counts(spark, root).collect())) == [(0, "record_id", 0), (1, "a", 0), (2, "b", 0), (3, "c", 0)]
+    assert sorted(r["column_name"] for r in extract.uninformative_columns(spark, root).collect()) == ["a", "b", "c", "record_id"]
+    assert sorted(map(tuple, extract.one_to_one(spark, root).collect())) == [("a", "b", 0, 0, 0, True), ("b", "c", 0, 0, 0, True)]
