@@ -47,6 +47,8 @@ def _literals(tree, most: int = 64) -> tuple[set[str] | None, list[set[str]]]:
         name, exact, inner = str(op), None, []
         if name == "LITERAL":
             exact = {chr(value).lower()}
+        elif name == "IN" and all(str(kind) == "LITERAL" for kind, _ in value):
+            exact = {chr(code).lower() for _, code in value}
         elif name == "SUBPATTERN":
             exact, inner = _literals(value[-1])
         elif name == "BRANCH":
