@@ -196,6 +196,17 @@ def score_dependencies(spark: SparkSession, base_dir: str) -> DataFrame:
     return sc.join(_ids(spark, checks), "cid").select("check_id", "lhs", "rhs", "holds", "min_purity", "peak_ratio")
 
 
+def soft_violation_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per valid request, the smallest share of rows whose deletion makes it hold (the g3 error), next to its minimum purity."""
+    ve = _extract(spark, base_dir)
+    checks = valid_checks(_checks(spark, base_dir), ve.columns)
+    shares = M.group_stats(ve, _check_candidates(checks)).groupBy("cid").agg(
+        F.sum("n").alias("n_rows"), F.sum(F.col("n") - F.col("m")).alias("n_violations"), F.min(F.col("m") / F.col("n")).alias("min_purity")
+    )
+    out = shares.join(_ids(spark, checks), "cid")
+    return out.select("check_id", "lhs", "rhs", "n_rows", "n_violations", (F.col("n_violations") / F.col("n_rows")).alias("g3_error"), "min_purity")
+
+
 def value_pair_distances(spark: SparkSession, base_dir: str) -> DataFrame:
     """For valid delta requests, the capped distance of every pair of distinct dependents sharing a group."""
     ve = _extract(spark, base_dir)

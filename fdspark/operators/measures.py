@@ -100,13 +100,13 @@ def fan_out(df: DataFrame, candidates: Sequence[Candidate], by: Sequence[str] =
     types = _types(df)
     used = list(dict.fromkeys(c for lhs, rhs in candidates for c in (*lhs, rhs)))
     place = {c: i for i, c in enumerate(used)}
-    deepest = max(len(lhs) for lhs, _ in candidates)
+    deepest = max((len(lhs) for lhs, _ in candidates), default=1)
     plans = [
         {"cid": i, "lhs": [place[c] for c in lhs], "rhs": place[rhs], "dl": int(deltas[i]) if deltas is not None else None}
         for i, (lhs, rhs) in enumerate(candidates)
     ]
     plan = F.from_json(F.lit(json.dumps(plans)), "array<struct<cid: int, lhs: array<int>, rhs: int, dl: int>>")
-    cells = F.array(*[_as_text(col(c), types[c]) for c in used]).alias("__cells")
+    cells = F.array(*[_as_text(col(c), types[c]) for c in used]).cast("array<string>").alias("__cells")
     rows = df.select(*[col(c) for c in by], _weight(df).alias(WEIGHT), cells, F.explode(plan).alias("__c"))
     values = F.array(*[F.get("__cells", F.get("__c.lhs", F.lit(i))) for i in range(deepest)])
     return rows.select(

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import Row
 
-from fdspark.jobs import extract, snapshot, streams
+from fdspark.jobs import dependencies, extract, snapshot, streams
 from fdspark.plans.discovery import discover_dependencies
 from fdspark.sources.delimited import write_delimited_file
 from fdspark.streaming import snapshot_stream as S
@@ -85,3 +85,13 @@ def test_profiles_of_an_empty_extract_have_a_row_for_every_column(spark):
     assert sorted(map(tuple, extract.distinct_counts(spark, root).collect())) == [(0, "record_id", 0), (1, "a", 0), (2, "b", 0), (3, "c", 0)]
     assert sorted(r["column_name"] for r in extract.uninformative_columns(spark, root).collect()) == ["a", "b", "c", "record_id"]
     assert sorted(map(tuple, extract.one_to_one(spark, root).collect())) == [("a", "b", 0, 0, 0, True), ("b", "c", 0, 0, 0, True)]
+
+
+def test_violation_share_counts_the_rows_to_delete(spark):
+    root = tempfile.mkdtemp(prefix="fdspark-jobs-")
+    rows = [(1, "x", "1", None), (2, "x", "1", "p"), (3, "x", "2", "p"), (4, None, "1", "p"), (5, "", "2", "q"), (6, None, "3", "q")]
+    spark.createDataFrame(rows, "record_id long, a string, b string, c string").write.parquet(os.path.join(root, "voter_extract.parquet"))
+    checks = [(1, ["a"], "b", "exact", None, None), (2, ["a", "b"], "c", "soft", 0.9, None), (3, ["a"], "a", "exact", None, None), (4, ["record_id"], "b", "delta", None, 1), (5, ["a"], "b", "delta", None, 1)]
+    spark.createDataFrame(checks, "check_id long, lhs array<string>, rhs string, kind string, tau double, delta int").write.parquet(os.path.join(root, "dependency_checks.parquet"))
+    got = {r["check_id"]: (r["n_rows"], r["n_violations"], r["g3_error"], r["min_purity"]) for r in dependencies.soft_violation_share(spark, root).collect()}
+    assert got == {1: (6, 2, 2 / 6, 0.5), 2: (6, 1, 1 / 6, 0.5), 4: (6, 0, 0.0, 1.0), 5: (6, 2, 2 / 6, 0.5)}
