@@ -17,10 +17,11 @@ from ..functions.text import col
 from ..functions.text import n_fields as n_fields_of
 from ..operators import cleaning, profiling
 from ..plans import discovery
-from ..session import new_run_dir
+from ..session import input_dir, new_run_dir
 from ..sources.delimited import read_delimited_lines, write_delimited_file
 from ..sources.snapshot import Layout, data_rows, fields_as_columns, fields_as_map, load_layout, parse_lines
 from ..sources.tables import load_table
+from ..sources.versions import publish
 
 # Fields per line of the declared snapshot layout.
 SNAPSHOT_WIDTH = 90
@@ -221,21 +222,26 @@ def snapshot_delivery_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def replaced_files(files: DataFrame) -> DataFrame:
+    """file_id of every file that a delivered file names as superseded."""
+    return files.where("supersedes_file_id is not null").select(F.col("supersedes_file_id").alias("file_id"))
+
+
+def lines_of_current_files(lines: DataFrame, replaced: DataFrame) -> DataFrame:
+    """Each stored line once, without those of replaced files."""
+    return lines.join(replaced.distinct(), "file_id", "left_anti").select("file_id", "line_no", "county_id", "value").distinct()
+
+
 def current_snapshot_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines of deliveries that no re-delivery replaces, each stored line once; written as a table.
 
     A file is replaced when any file names it as superseded, so every file of a
     replacement chain but the last drops out. Lines of files unknown to the
-    delivery manifest stay. Each run writes a new version folder; readers take
-    the newest.
+    delivery manifest stay. Each run publishes a new version of one table, which
+    replaces the previous version.
     """
-    files = load_table(spark, base_dir, "snapshot_files")
-    replaced = files.filter(F.col("supersedes_file_id").isNotNull()).select(F.col("supersedes_file_id").alias("file_id")).distinct()
-    lines = _lines(spark, base_dir)
-    current = lines.join(replaced, "file_id", "left_anti").distinct()
-    path = os.path.join(new_run_dir(spark, "current_snapshot_lines"), "lines")
-    current.select("file_id", "line_no", "county_id", "value").write.parquet(path)
-    return spark.read.parquet(path)
+    replaced = replaced_files(load_table(spark, base_dir, "snapshot_files"))
+    return publish(lines_of_current_files(_lines(spark, base_dir), replaced), input_dir(spark, "current_snapshot_lines", base_dir))
 
 
 CURRENT_SNAPSHOT_LINES_SQL = """
@@ -244,6 +250,46 @@ WHERE file_id NOT IN (SELECT supersedes_file_id FROM snapshot_files WHERE supers
 """
 
 
+def latest_voter_roll(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the statewide voter roll: each voter once, from the newest snapshots of every county.
+
+    Files that a re-delivery replaces don't count, nor do older snapshots of a county. Of a voter's rows the one from the latest snapshot,
+    delivery, file and line stays; rows without a voter number all stay, each stored line once. Publishes the
+    roll and the malformed lines of the files used, and returns the roll.
+    """
+    layout = _layout(spark, base_dir)
+    files = load_table(spark, base_dir, "snapshot_files")
+    current = files.join(replaced_files(files).distinct(), "file_id", "left_anti").select("file_id", "county_id", "snapshot_date", "delivered_at")
+    newest = current.groupBy("county_id").agg(F.max("snapshot_date").alias("snapshot_date"))
+    lines = _lines(spark, base_dir).select("file_id", "line_no", "value").join(current.join(newest, ["county_id", "snapshot_date"]), "file_id")
+    tables = input_dir(spark, "latest_voter_roll", base_dir)
+    malformed = cleaning.malformed_rows(lines, layout.width).select("file_id", "line_no", "value", "n_fields").distinct()
+    publish(malformed, os.path.join(tables, "malformed"))
+
+    rows = data_rows(lines, layout).withColumn("ncid", F.get("trimmed", F.lit(layout.position("ncid"))))
+    stored = ["file_id", "line_no", "county_id", "snapshot_date", "value"]
+    # Partial maxima are taken before the shuffle, so a voter number that very many rows share reaches its task as a few rows.
+    newest_row = F.max(F.struct("snapshot_date", "delivered_at", "file_id", "line_no", "county_id", "value")).alias("row")
+    voters = rows.where("ncid <> ''").groupBy("ncid").agg(newest_row).select(*[F.col(f"row.{c}") for c in stored])
+    roll = parse_lines(voters.union(rows.where("ncid = ''").select(*stored).distinct()), layout)
+    return publish(roll.select("file_id", "line_no", "county_id", "snapshot_date", fields_as_map(layout, "trimmed").alias("fields")), os.path.join(tables, "roll"))
+
+
+# The roll's rows by file and line, with their voter number.
+LATEST_VOTER_ROLL_KEYS_SQL = r"""
+WITH replaced AS (SELECT supersedes_file_id AS file_id FROM snapshot_files WHERE supersedes_file_id IS NOT NULL),
+     used AS (SELECT * FROM snapshot_files WHERE file_id NOT IN (SELECT file_id FROM replaced)
+              QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY county_id)),
+     split AS (SELECT DISTINCT f.file_id, l.line_no, f.county_id, f.snapshot_date, f.delivered_at,
+                      list_transform(string_split(l.value, chr(9)), lambda x: regexp_replace(x, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) AS fields
+               FROM snapshot_lines l JOIN used f ON f.file_id = l.file_id),
+     named AS (SELECT *, fields[(SELECT position + 1 FROM layout_fields WHERE field_name = 'ncid')] AS ncid FROM split
+               WHERE len(fields) = 90 AND fields <> (SELECT list(field_name ORDER BY position) FROM layout_fields))
+SELECT file_id, line_no, county_id, snapshot_date, ncid FROM named
+QUALIFY ncid = '' OR row_number() OVER (PARTITION BY ncid ORDER BY snapshot_date DESC, delivered_at DESC, file_id DESC, line_no DESC) = 1
+"""
+
+
 def redelivery_line_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Line texts each re-delivery dropped or added relative to the file it replaces."""
     files = load_table(spark, base_dir, "snapshot_files")

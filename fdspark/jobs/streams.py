@@ -21,7 +21,9 @@ from ..plans.checks import valid_checks
 from ..session import job_dir
 from ..sources.snapshot import Layout, load_layout, parse_lines
 from ..sources.tables import SEARCHED_COLUMNS, load_table, table_path
+from ..sources.versions import publish, published
 from ..streaming import snapshot_stream as S
+from .snapshot import lines_of_current_files, replaced_files
 
 SNAPSHOT_WIDTH = 90
 # Bumped when a job's sink layout changes, so old checkpoints are not resumed.
@@ -51,6 +53,28 @@ def stream_ingest_snapshot_lines(spark: SparkSession, base_dir: str) -> DataFram
     return S.read_typed_table(spark, os.path.join(root, "typed"), layout)
 
 
+def stream_current_snapshot_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keep the table of current lines up to date as lines and the files' delivery records arrive, in any order.
+
+    Both streams append what arrives, without state. When either brought something since the last version, a new version of the table is
+    published, with each line once and without the lines of files that a re-delivery replaces, also of those that arrive after it.
+    """
+    root = _paths(spark, "stream_current_snapshot_lines", base_dir)
+    arrived, replaced, current = (os.path.join(root, n) for n in ("arrived", "replaced", "current"))
+    deliveries = S.read_table_stream(spark, table_path(base_dir, "snapshot_files"), load_table(spark, base_dir, "snapshot_files").schema)
+    queries = [
+        S.start_append(_stream(spark, base_dir), arrived, os.path.join(root, "arrived_ckpt")),
+        S.start_append(replaced_files(deliveries), replaced, os.path.join(root, "replaced_ckpt")),
+    ]
+    for query in queries:
+        S.run_to_end(query)
+    lines = spark.read.schema(S.LINE_SCHEMA).parquet(arrived)
+    superseded = spark.read.schema("file_id long").parquet(replaced)
+    state = S.stream_key(*sorted(lines.inputFiles()), *sorted(superseded.inputFiles()))
+    known = published(spark, current, state)
+    return publish(lines_of_current_files(lines, superseded), current, state) if known is None else known
+
+
 def stream_malformed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Continuously divert distinct lines that break the 90-field layout into a quarantine."""
     root = _paths(spark, "stream_malformed_quarantine", base_dir)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import blank, col
+from ..session import new_run_dir
 
 
 def _text(df: DataFrame, name: str) -> Column:
@@ -252,19 +253,39 @@ def top_values(df: DataFrame, columns: Sequence[str], k: int = 10, buckets: int
     return ranked.select("column_name", F.col("rank").cast("int"), "value", "n")
 
 
+def rank_by_value(rows: DataFrame, keys: Sequence[str], value: str = "value", parts: int = 64) -> DataFrame:
+    """Add `rank`, the place of each value (binary order, NULL first, from 1) among the rows with equal `keys`.
+
+    Values fall into ranges between at most `parts` - 1 of them, drawn by hash, so that rows with equal keys are ranked by many
+    tasks. A row's rank is its place in its range, moved up by the rows of the ranges before. `rows` is read three times.
+    """
+    drawn = rows.where(col(value).isNotNull()).select(value).distinct().orderBy(F.xxhash64(value), value).limit(parts - 1).collect()
+    bounds = F.array(*[F.lit(r[0]) for r in drawn]).cast("array<string>")
+    placed = rows.withColumn("__part", F.when(col(value).isNull(), 0).otherwise(F.size(F.filter(bounds, lambda b: b < col(value)))))
+    before = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy(*keys, "__part").agg(F.count(F.lit(1)).alias("__n"))
+    starts = sizes.select(*keys, "__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__start"))
+    inside = Window.partitionBy(*keys, "__part").orderBy(col(value).asc_nulls_first())
+    ranked = placed.withColumn("__row", F.row_number().over(inside)).join(starts, [*keys, "__part"])
+    return ranked.withColumn("rank", F.col("__start") + F.col("__row")).drop("__part", "__start", "__row")
+
+
 def frequency_mapping(pairs: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Pair codes with labels of equal frequency and equal rank among equal frequencies.
 
     `pairs` has (group..., code, label) per row. Codes and labels are counted
-    separately; among values with the same count n they are ranked by value
+    in one pass and stored; among values with the same count n they are ranked by value
     (binary order), and a code and a label with equal n and rank form a pair.
     Returns (group..., code, label, n). Values without a partner give no row.
     """
-    codes = pairs.groupBy(*group, "code").agg(F.count(F.lit(1)).alias("n"))
-    labels = pairs.groupBy(*group, "label").agg(F.count(F.lit(1)).alias("n"))
-    rc = codes.withColumn("rank", F.row_number().over(Window.partitionBy(*group, "n").orderBy(F.col("code").asc_nulls_first())))
-    rl = labels.withColumn("rank", F.row_number().over(Window.partitionBy(*group, "n").orderBy(F.col("label").asc_nulls_first())))
-    return rc.join(rl, [*group, "n", "rank"]).select(*group, "code", "label", "n")
+    spark = pairs.sparkSession
+    sides = [F.struct(F.lit(side).alias("side"), F.col(side).alias("value")) for side in ("code", "label")]
+    counted = pairs.select(*group, F.inline(F.array(*sides))).groupBy(*group, "side", "value").agg(F.count(F.lit(1)).alias("n"))
+    path = new_run_dir(spark, "frequency_mapping")
+    counted.write.parquet(path)
+    ranked = rank_by_value(spark.read.schema(counted.schema).parquet(path), [*group, "side", "n"])
+    codes, labels = (ranked.where(F.col("side") == side).withColumnRenamed("value", side).drop("side") for side in ("code", "label"))
+    return codes.join(labels, [*group, "n", "rank"]).select(*group, "code", "label", "n")
 
 
 def mapping_mismatches(pairs: DataFrame, mapping: DataFrame, group: Sequence[str] = ()) -> DataFrame:

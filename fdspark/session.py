@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -41,3 +42,8 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def job_dir(spark: SparkSession, job: str) -> str:
     """A stable folder for a job whose state must outlive one run (tables, stream checkpoints)."""
     return os.path.join(shared_dir(spark), "fdspark", job)
+
+
+def input_dir(spark: SparkSession, job: str, base_dir: str) -> str:
+    """A stable folder for what a job publishes from one data folder."""
+    return os.path.join(job_dir(spark, job), hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:16])

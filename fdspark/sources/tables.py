@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Data columns of the voter extract, in table order (record_id comes first).
@@ -22,6 +23,17 @@ def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to this path, on any file system that Spark reads."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    return True
+
+
 def extract_data_columns(extract: DataFrame) -> list[str]:
     """The voter extract columns other than its record key, in table order."""
     return [c for c in extract.columns if c != EXTRACT_KEY]

@@ -22,12 +22,12 @@ import hashlib
 import os
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..sources.snapshot import Layout, fields_as_map, parse_lines
+from ..sources.tables import table_exists
 
 # Name of the stored county column in the typed table, whose layout fields include a county_id of their own.
 STORED_COUNTY = "line_county_id"
@@ -42,15 +42,22 @@ LINE_SCHEMA = T.StructType(
 )
 
 
-def read_line_stream(spark: SparkSession, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of snapshot lines from a parquet table, stored as one file or as a folder that gets more part files.
+def read_table_stream(spark: SparkSession, table: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the rows of a parquet table, stored as one file or as a folder that gets more part files.
 
-    The trailing wildcard makes Spark list the path anew for each batch, whichever of the two it is.
+    The last character stands in brackets, a pattern that matches this path alone. It makes Spark list the path
+    anew for each batch, whichever of the two it is.
     """
-    reader = spark.readStream.schema(LINE_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{table}*")
+    path = table.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+
+
+def read_line_stream(spark: SparkSession, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of snapshot lines from a parquet table."""
+    return read_table_stream(spark, table, LINE_SCHEMA, files_per_batch)
 
 
 def stream_key(*parts: str) -> str:
@@ -59,17 +66,6 @@ def stream_key(*parts: str) -> str:
     return hashlib.sha1("|".join(local).encode()).hexdigest()[:16]
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table was written to this path, on any file system that Spark reads."""
-    try:
-        spark.read.parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return False
-        raise
-    return True
-
-
 def run_to_end(query) -> None:
     """Wait for an available-now query to process what has arrived, then stop it."""
     query.awaitTermination()
@@ -123,6 +119,12 @@ def _typed_schema(layout: Layout) -> T.StructType:
     )
 
 
+def start_append(rows: DataFrame, table: str, checkpoint: str, available_now: bool = True):
+    """Append arriving rows to a table, each stored row exactly once. No state is kept between batches."""
+    w = rows.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint).outputMode("append")
+    return (w.trigger(availableNow=True) if available_now else w).start()
+
+
 # ---------------------------------------------------------------------------
 # Running aggregates
 # ---------------------------------------------------------------------------
@@ -196,9 +198,11 @@ __all__ = [
     "group_ranges",
     "latest_per_key",
     "read_line_stream",
+    "read_table_stream",
     "read_typed_table",
     "run_to_end",
     "start_aggregate",
+    "start_append",
     "start_ingest",
     "start_quarantine",
     "stream_key",
