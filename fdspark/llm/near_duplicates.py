@@ -15,7 +15,6 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from fdspark.llm.components import components
 from fdspark.llm.tables import stored
@@ -225,8 +224,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: i
     reachable over links) and kept (whether it is that document). Documents without words are linked with
     nothing. Rows that share a doc_id are one node of the graph. A row without a doc_id is kept, with no component.
 
-    Equal sets are merged first, so copies cost no comparisons. Then each document is linked, in two rounds, with
-    the likeliest partner outside its group that it meets in a table, which joins most groups. At last all likely pairs between
+    Equal sets are merged first, so copies cost no comparisons. Then each document is linked with
+    the likeliest partner that it meets in a table, which joins most groups. At last the likely pairs between
     the remaining groups are compared. A pair at a similarity of 0.85 is missed with a probability of about 0.001.
     """
     signed = stored(signatures(docs, words, bands, rows), "signatures")
@@ -237,16 +236,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: i
     tables = F.flatten(
         F.transform(halves[0], lambda x, i: F.transform(halves[1], lambda y, j: F.xxhash64(x, y, i * bands + j)))
     )
-    met = stored(
-        distinct_sets.select("doc_id", "n_shingles", F.explode(tables).alias("key"))
-        .withColumn("members", F.count(F.lit(1)).over(Window.partitionBy("key")))
-        .where("members > 1"),
-        "tables",
-    )
+    entries = distinct_sets.select("doc_id", "n_shingles", F.explode(tables).alias("key"))
+    shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    met = stored(entries.join(shared, "key"), "tables")
     sets = stored(shingle_sets(docs.join(met.select("doc_id").distinct(), "doc_id", "left_semi"), words), "shingle_sets")
 
-    links = groups = None
-    for nearest in (True, True, False):
+    groups = None
+    for nearest in (True, False):
         if groups is None:
             placed = met.withColumn("component", F.col("doc_id"))
         else:
@@ -259,8 +255,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: i
         more = stored(likely.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
         if nearest:
             more = confirmed(more, sets, percent)
-        links = stored(more if links is None else links.union(more), "links")
-        groups = components(links)
+        groups = components(more if groups is None else more.union(groups))
 
     classes = distinct_sets.select("set_key", F.col("doc_id").alias("node")).join(groups, "node", "left").select(
         "set_key", F.coalesce("component", "node").alias("component_id")
