@@ -37,13 +37,14 @@ class BloomFilter:
         return [F.pmod(F.xxhash64(key, F.lit(level), F.lit(i)), F.lit(64 * size)) for i in range(HASHES)]
 
     @classmethod
-    def build(cls, keys: DataFrame, level: int, most_keys: int) -> BloomFilter:
-        """Encode the column `key`. The filter has 8 to 16 bits a key and goes through Spark's driver, so
-        more than `most_keys` keys are refused."""
+    def build(cls, keys: DataFrame, level: int, most_keys: int, others: int = 0) -> BloomFilter:
+        """Encode the column `key`. The filter has at least 8 bits a key, and enough to take about as many of `others` keys for
+        encoded by mistake as it encodes. It goes through Spark's driver, so more than `most_keys` keys are refused."""
         n = keys.count()
         if n > most_keys:
             raise ValueError(f"{n} keys are more than the {most_keys} that a filter may hold")
-        size = 1 << max(0, n // 8).bit_length()
+        bits = HASHES * n * (others / max(n, 1)) ** (1 / HASHES)  # a share of n / others passes all hashes
+        size = 1 << max(n // 8, int(bits / 64)).bit_length()
         bit = F.explode(F.array(*cls._bits(F.col("key"), level, size)))
         rows = (
             keys.select(bit.alias("bit"))
@@ -72,7 +73,7 @@ class Cascade:
         inside, outside = universe.where("listed").select("key"), universe.where("not listed").select("key")
         filters: list[BloomFilter] = []
         while not inside.isEmpty():
-            filters.append(BloomFilter.build(inside, len(filters), most_keys))
+            filters.append(BloomFilter.build(inside, len(filters), most_keys, outside.count()))
             mistaken = outside.where(filters[-1].might_contain(F.col("key")))
             inside, outside = stored(mistaken, "url_filter"), inside
         return cls(tuple(filters))

@@ -124,6 +124,12 @@ def test_cascade_is_exact(spark):
     assert len(cascade.filters) > 1 and keys.where(cascade.contains(F.col("key")) != F.col("listed")).count() == 0
 
 
+def test_few_rules_misjudge_few_of_many_keys(spark):
+    keys = spark.range(300_000).select(F.concat(F.lit("k"), "id").alias("key"), (F.col("id") % 100_000 == 0).alias("listed"))
+    cascade = url_filter.Cascade.build(keys, most_keys=60)
+    assert keys.where(cascade.contains(F.col("key")) != F.col("listed")).count() == 0
+
+
 def test_fingerprints_tell_equality_and_edits(spark):
     text = "One here. Two there.\nThree more.\n\nFour now. Five."
     rows = [(1, text, text, None), (2, text, text.replace("Three", "3"), "Other text."), (3, None, "", "x")]
