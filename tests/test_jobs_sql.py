@@ -8,6 +8,7 @@ from conftest import data_dir, duck, rows_of, sql_rows
 from fdspark.jobs import dependencies as dep
 from fdspark.jobs import extract as ext
 from fdspark.jobs import snapshot as snap
+from fdspark.jobs import streams
 
 CASES = [
     (ext.distinct_counts, ext.DISTINCT_COUNTS_SQL),
@@ -27,6 +28,7 @@ CASES = [
     (snap.malformed_rows, snap.MALFORMED_ROWS_SQL),
     (snap.drop_header_rows, snap.DROP_HEADER_ROWS_SQL),
     (snap.current_snapshot_lines, snap.CURRENT_SNAPSHOT_LINES_SQL),
+    (streams.stream_current_snapshot_lines, snap.CURRENT_SNAPSHOT_LINES_SQL),
     (snap.redelivery_line_diff, snap.REDELIVERY_LINE_DIFF_SQL),
     (dep.discover_exact_dependencies, dep.DISCOVER_EXACT_DEPENDENCIES_SQL),
     (dep.screen_candidates, dep.SCREEN_CANDIDATES_SQL),
