@@ -98,12 +98,8 @@ def score_all_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     ve = _extract(spark, base_dir)
     cands = all_candidates(list(SEARCHED_COLUMNS), 3)
     base = M.weighted_rows(ve.select(*SEARCHED_COLUMNS), SEARCHED_COLUMNS)
-    pairs = M.pair_counts(base, cands).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        scores = M.scores_from_pairs(pairs).collect()
-        dist = {r["cid"]: r["distance"] for r in M.delta_distances(pairs, cands, [1] * len(cands), pairs=pairs).collect()}
-    finally:
-        pairs.unpersist()
+    scores = M.candidate_scores(base, cands).collect()
+    dist = {r["cid"]: r["distance"] for r in M.delta_distances(base, cands, [1] * len(cands), scores=scores).collect()}
     rows = [
         (list(cands[r["cid"]][0]), cands[r["cid"]][1], bool(r["holds"]), float(r["min_purity"]), float(r["peak_ratio"]), int(dist[r["cid"]]))
         for r in scores
@@ -233,13 +229,8 @@ def check_requested_dependencies(spark: SparkSession, base_dir: str) -> DataFram
     sc: dict = {}
     dist: dict = {}
     if cands:
-        # One fan-out serves both measures: pair counts give the scores and the distinct values.
-        pairs = M.pair_counts(ve, cands).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            sc = {r["cid"]: r for r in M.scores_from_pairs(pairs).collect()}
-            dist = {r["cid"]: r["distance"] for r in M.delta_distances(pairs, cands, [c.delta for c in checks], pairs=pairs).collect()}
-        finally:
-            pairs.unpersist()
+        sc = {r["cid"]: r for r in M.candidate_scores(ve, cands).collect()}
+        dist = {r["cid"]: r["distance"] for r in M.delta_distances(ve, cands, [c.delta for c in checks], scores=list(sc.values())).collect()}
     rows = []
     for i, c in enumerate(checks):
         s = sc.get(i)

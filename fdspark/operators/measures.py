@@ -29,7 +29,7 @@ import json
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -108,23 +108,40 @@ def fan_out(df: DataFrame, candidates: Sequence[Candidate], by: Sequence[str] =
     plan = F.from_json(F.lit(json.dumps(plans)), "array<struct<cid: int, lhs: array<int>, rhs: int, dl: int>>")
     cells = F.array(*[_as_text(col(c), types[c]) for c in used]).cast("array<string>").alias("__cells")
     rows = df.select(*[col(c) for c in by], _weight(df).alias(WEIGHT), cells, F.explode(plan).alias("__c"))
-    values = F.array(*[F.get("__cells", F.get("__c.lhs", F.lit(i))) for i in range(deepest)])
-    return rows.select(
-        *[col(c) for c in by],
-        WEIGHT,
-        "__c.cid",
-        F.slice(values, F.lit(1), F.size("__c.lhs")).alias("x"),
-        F.get("__cells", F.col("__c.rhs")).alias("b"),
-        *(["__c.dl"] if deltas is not None else []),
-    )
+    x, b = _cells_of(deepest)
+    return rows.select(*[col(c) for c in by], WEIGHT, "__c.cid", x, b, *(["__c.dl"] if deltas is not None else []))
 
 
 def pair_counts(df: DataFrame, candidates: Sequence[Candidate], by: Sequence[str] = ()) -> DataFrame:
-    """Rows per candidate and (determinant values, dependent value): (by..., cid, x, b, n)."""
+    """Rows per candidate and (determinant values, dependent value): (by..., cid, x, b, n).
+
+    Candidates over the same columns have the same counts, so each set of columns is counted once and then
+    read by every candidate that it has.
+    """
     if not candidates:
         return _empty_pairs(df, by)
-    fan = fan_out(df, candidates, by)
-    return fan.groupBy(*by, "cid", "x", "b").agg(F.sum(WEIGHT).alias("n"))
+    alike: dict[frozenset[str], list[int]] = {}
+    for cid, (lhs, rhs) in enumerate(candidates):
+        alike.setdefault(frozenset((*lhs, rhs)), []).append(cid)
+    counted_as = [candidates[cids[0]] for cids in alike.values()]
+    counted = fan_out(df, counted_as, by).groupBy(*by, "cid", "x", "b").agg(F.sum(WEIGHT).alias("n"))
+    if len(alike) == len(candidates):
+        return counted
+    readings = []
+    for (lhs, rhs), cids in zip(counted_as, alike.values()):
+        place = {c: i for i, c in enumerate((*lhs, rhs))}
+        readings.append([{"cid": cid, "lhs": [place[c] for c in candidates[cid][0]], "rhs": place[candidates[cid][1]]} for cid in cids])
+    plan = F.from_json(F.lit(json.dumps(readings)), "array<array<struct<cid: int, lhs: array<int>, rhs: int>>>")
+    cells = F.concat("x", F.array("b")).alias("__cells")
+    rows = counted.select(*[col(c) for c in by], "n", cells, F.explode(F.get(plan, F.col("cid"))).alias("__c"))
+    x, b = _cells_of(max(len(lhs) for lhs, _ in candidates))
+    return rows.select(*[col(c) for c in by], "__c.cid", x, b, "n")
+
+
+def _cells_of(deepest: int) -> tuple[Column, Column]:
+    """x and b of the candidate `__c`, whose positions point into `__cells`."""
+    values = F.array(*[F.get("__cells", F.get("__c.lhs", F.lit(i))) for i in range(deepest)])
+    return F.slice(values, F.lit(1), F.size("__c.lhs")).alias("x"), F.get("__cells", F.col("__c.rhs")).alias("b")
 
 
 def _empty_pairs(df: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -146,12 +163,27 @@ def candidate_scores(df: DataFrame, candidates: Sequence[Candidate], by: Sequenc
 
 
 def scores_from_pairs(pc: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Candidate scores from a pair-count table (by..., cid, x, b, n)."""
-    gs = pc.groupBy(*by, "cid", "x").agg(F.sum("n").alias("n"), F.max("n").alias("m"), F.count(F.lit(1)).alias("k"))
-    return gs.groupBy(*by, "cid").agg(
+    """Candidate scores from a pair-count table (by..., cid, x, b, n).
+
+    The same pass over the groups gives what `delta_distances` needs to know of each candidate: the largest number of
+    different texts in a group (`texts`, NULL read as ''), the largest spread of their lengths and the greatest length.
+    """
+    size = F.length(F.coalesce("b", F.lit("")))
+    groups = pc.groupBy(*by, "cid", "x").agg(
+        F.sum("n").alias("n"),
+        F.max("n").alias("m"),
+        F.count(F.lit(1)).alias("k"),
+        (F.count(F.lit(1)) - F.least(F.count_if(F.col("b").isNull()), F.count_if(F.col("b") == ""))).alias("texts"),
+        F.max(size).alias("longest"),
+        F.min(size).alias("shortest"),
+    )
+    return groups.groupBy(*by, "cid").agg(
         (F.max("k") == 1).alias("holds"),
         F.min(F.col("m") / F.col("n")).alias("min_purity"),
         (F.max("m") / F.max("n")).alias("peak_ratio"),
+        F.max("texts").alias("texts"),
+        F.max(F.col("longest") - F.col("shortest")).alias("spread"),
+        F.max("longest").alias("longest"),
     )
 
 
@@ -287,17 +319,14 @@ def _capped(a: str, b: str, dl: str = "dl") -> Column:
     return F.when(d < 0, F.col(dl) + 1).otherwise(d)
 
 
-def _distinct_values(df: DataFrame, candidates: Sequence[Candidate], deltas: Sequence[int], by: Sequence[str]) -> DataFrame:
+def _distinct_values(df: DataFrame, candidates: Sequence[Candidate], deltas: Sequence[int], by: Sequence[str], one_in: int = 1) -> DataFrame:
+    """Distinct (by..., cid, dl, x, b) with NULL read as '', of all groups or of one group in so many."""
     fan = fan_out(df, candidates, by, deltas)
+    if one_in > 1:
+        fan = fan.where(F.pmod(F.xxhash64("cid", "x"), F.lit(one_in)) == 0)
     return fan.select(*by, "cid", "dl", "x", F.coalesce(F.col("b"), F.lit("")).alias("b")).distinct()
 
 
-def values_from_pairs(pc: DataFrame, deltas: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
-    """Distinct (by..., cid, dl, x, b) with NULL read as '', from a pair-count table; dl is each candidate's delta."""
-    dl = F.element_at(F.array(*[F.lit(int(d)) for d in deltas]), F.col("cid") + 1)
-    return pc.select(*by, "cid", dl.alias("dl"), "x", F.coalesce(F.col("b"), F.lit("")).alias("b")).distinct()
-
-
 def group_distances(df: DataFrame, candidates: Sequence[Candidate], deltas: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
     """Capped distance of every determinant group: (by..., cid, x, dl, distance).
 
@@ -400,18 +429,15 @@ def group_distances_of_values(values: DataFrame, used_deltas: Sequence[int], by:
     return out
 
 
-def delta_distances(df: DataFrame, candidates: Sequence[Candidate], deltas: Sequence[int], by: Sequence[str] = (), pairs: DataFrame | None = None) -> DataFrame:
+def delta_distances(df: DataFrame, candidates: Sequence[Candidate], deltas: Sequence[int], by: Sequence[str] = (), scores: Sequence[Row] | None = None) -> DataFrame:
     """Per candidate: the largest capped group distance, as (by..., cid, distance).
 
-    Runs in two steps over the persisted distinct (group, value) pairs. The
-    first summarises each candidate (largest group and largest length spread):
-    a candidate whose groups all have one value has distance 0, with delta 0
-    any other has 1, and one group whose lengths spread more than delta decides
-    it at delta + 1. Only the groups of the remaining candidates that have two
-    or more values go through the exact pair count of `group_distances`.
-    The per-candidate summary is one row per candidate (and `by` value); cell
-    values never leave the executors. `pairs`, a pair-count table of the same
-    candidates, saves the fan-out when it is already at hand.
+    The scores of the candidates decide most of them: groups of one text each have distance 0, with delta 0 any
+    other has 1, and lengths that spread more than delta decide it at delta + 1. Texts of one character at most are one
+    edit apart. For the rest, a sixty-fourth of the groups, each of them whole, is compared first; what is too far apart
+    there is decided. Only candidates that pass have all their groups with two or more texts compared.
+    `scores`, the rows of `scores_from_pairs` for the same candidates, saves that pass when they are at hand.
+    Only rows per candidate (and `by` value) reach the driver; cell values never leave the executors.
     """
     spark = df.sparkSession
     out_schema = T.StructType(
@@ -419,42 +445,46 @@ def delta_distances(df: DataFrame, candidates: Sequence[Candidate], deltas: Sequ
     )
     if not candidates:
         return spark.createDataFrame([], out_schema)
+    if scores is None:
+        scores = candidate_scores(df, candidates, by).collect()
+    known: dict[tuple, int] = {}
+    still_open: list[tuple] = []
+    for r in scores:
+        head, dl = (*[r[b] for b in by], r["cid"]), int(deltas[r["cid"]])
+        if r["texts"] == 1:
+            known[head] = 0
+        elif dl == 0 or r["longest"] == 1:
+            known[head] = 1
+        elif r["spread"] > dl:
+            known[head] = dl + 1
+        else:
+            still_open.append(head)
+    for some in (True, False):
+        if still_open:
+            for head, distance in _compared(df, candidates, deltas, by, still_open, some).items():
+                if not some or distance > deltas[head[-1]]:
+                    known[head] = distance
+            still_open = [head for head in still_open if head not in known]
+    return spark.createDataFrame([(*head, distance) for head, distance in known.items()], out_schema)
+
+
+def _compared(df: DataFrame, candidates: Sequence[Candidate], deltas: Sequence[int], by: Sequence[str], heads: Sequence[tuple], some: bool) -> dict[tuple, int]:
+    """The largest capped distance in the groups of `heads` (by..., cid), or in a sixty-fourth of these groups."""
+    cids = sorted({head[-1] for head in heads})
     key = [*by, "cid", "x"]
-    source = values_from_pairs(pairs, deltas, by) if pairs is not None else _distinct_values(df, candidates, deltas, by)
-    values = source.persist(StorageLevel.MEMORY_AND_DISK)
+    values = _distinct_values(df, [candidates[c] for c in cids], [deltas[c] for c in cids], by, 64 if some else 1)
+    values = values.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        groups = values.groupBy(*key, "dl").agg(
-            F.count(F.lit(1)).alias("k"), (F.max(F.length("b")) - F.min(F.length("b"))).alias("spread")
-        )
-        summary = groups.groupBy(*by, "cid", "dl").agg(F.max("k").alias("mk"), F.max("spread").alias("spread")).collect()
-        rows: list[tuple] = []
-        open_keys: list[tuple] = []
-        for r in summary:
-            dl = r["dl"]
-            head = tuple(r[b] for b in by) + (r["cid"],)
-            if r["mk"] == 1:
-                rows.append(head + (0,))
-            elif dl == 0:
-                rows.append(head + (1,))
-            elif r["spread"] > dl:
-                rows.append(head + (dl + 1,))
-            else:
-                open_keys.append(head)
-        if open_keys:
-            open_schema = T.StructType([*[df.schema[b] for b in by], T.StructField("cid", T.IntegerType())])
-            open_df = spark.createDataFrame(open_keys, open_schema)
-            if len(open_keys) <= BROADCAST_CANDIDATES:
-                open_df = F.broadcast(open_df)
-            multi = groups.filter(F.col("k") > 1).select(*key).join(open_df, [*by, "cid"], "left_semi")
-            rest = values.join(multi, key, "left_semi")
-            counted = group_distances_of_values(rest, sorted({int(r["dl"]) for r in summary}), by)
-            rows += [tuple(r[b] for b in by) + (r["cid"], int(r["distance"])) for r in counted.groupBy(*by, "cid").agg(F.max("distance").alias("distance")).collect()]
-            found = {tuple(r[:-1]) for r in rows}
-            # An open candidate whose multi-valued groups were all within reach keeps at least 1.
-            rows += [k + (1,) for k in open_keys if k not in found]
-        return spark.createDataFrame(rows, out_schema)
+        several = values.groupBy(*key).count().where("count > 1").select(*[col(c).alias(f"__{c}") for c in key])
+        same = (F.col("cid") == F.col("__cid")) & (F.col("x") == F.col("__x"))
+        for c in by:
+            same = same & col(c).eqNullSafe(col(f"__{c}"))
+        rest = values.join(several, same, "left_semi")
+        compared = group_distances_of_values(rest, sorted({int(deltas[c]) for c in cids}), by)
+        found = compared.groupBy(*by, "cid").agg(F.max("distance").alias("distance")).collect()
     finally:
         values.unpersist()
+    return {(*[r[b] for b in by], cids[r["cid"]]): int(r["distance"]) for r in found}
 
 
 def score_delta(df: DataFrame, candidates: Sequence[Candidate], delta: int | Sequence[int] = 1, by: Sequence[str] = ()) -> DataFrame:

@@ -14,9 +14,10 @@ Result schema (the Dependencies table):
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -207,7 +208,7 @@ def discover_dependencies(
         if n_distinct == 0 or max_lhs == 0:
             return spark.createDataFrame([], RESULT_SCHEMA)
         if len(all_candidates(columns, max_lhs)) <= SINGLE_PASS_LIMIT:
-            # One fan-out for every kind: pair counts of all candidates, kept for this call.
+            # One pass over the groups of all candidates serves every kind.
             shared = _SharedScores(base, all_candidates(columns, max_lhs))
         else:
             screen = ClusterScreen(base, columns, n_distinct, max_lhs, tau if measure == "min_purity" else None, delta, sample_rows)
@@ -225,36 +226,29 @@ def discover_dependencies(
             rows += _rows("delta", [(c, None, d) for c, d in _search_delta(base, columns, max_lhs, int(delta), holding if exact else None, holding, screen, shared)])
         return spark.createDataFrame(rows, RESULT_SCHEMA)
     finally:
-        if shared is not None:
-            shared.close()
         base.unpersist()
 
 
 class _SharedScores:
-    """Pair counts of a whole small lattice, computed once and shared by the three searches."""
+    """Scores of a whole small lattice, computed once and shared by the three searches."""
 
     def __init__(self, base: DataFrame, cands: list[Candidate]):
+        self.base = base
         self.cands = cands
-        self.pairs = M.pair_counts(base, cands).persist(StorageLevel.MEMORY_AND_DISK)
-        self._scores: dict[Candidate, tuple[bool, float, float]] | None = None
+
+    @cached_property
+    def _rows(self) -> list[Row]:
+        return M.candidate_scores(self.base, self.cands).collect()
 
     def scores(self) -> dict[Candidate, tuple[bool, float, float]]:
-        if self._scores is None:
-            self._scores = {
-                self.cands[r["cid"]]: (bool(r["holds"]), float(r["min_purity"]), float(r["peak_ratio"]))
-                for r in M.scores_from_pairs(self.pairs).collect()
-            }
-        return self._scores
+        return {self.cands[r["cid"]]: (bool(r["holds"]), float(r["min_purity"]), float(r["peak_ratio"])) for r in self._rows}
 
     def distances(self, delta: int) -> dict[Candidate, int]:
         if delta == 0:
             return {c: 0 if v[0] else 1 for c, v in self.scores().items()}
-        rows = M.delta_distances(self.pairs, self.cands, [delta] * len(self.cands), pairs=self.pairs).collect()
+        rows = M.delta_distances(self.base, self.cands, [delta] * len(self.cands), scores=self._rows).collect()
         return {self.cands[r["cid"]]: int(r["distance"]) for r in rows}
 
-    def close(self) -> None:
-        self.pairs.unpersist()
-
 
 def _search_exact(base: DataFrame, columns, max_lhs, screen: ClusterScreen | None = None, shared=None) -> list[Candidate]:
     if shared is not None:

@@ -166,3 +166,14 @@ def test_value_pair_distances_lists_every_pair(spark):
     df = table(spark, ["a", "b"], rows)
     got = sorted((r["b1"], r["b2"], r["distance"]) for r in M.value_pair_distances(df, [(("a",), "b")], [1]).collect())
     assert got == [("", "SMITH", 2), ("", "SMYTH", 2), ("", "SMYTHE", 2), ("SMITH", "SMYTH", 1), ("SMITH", "SMYTHE", 2), ("SMYTH", "SMYTHE", 1)]
+
+
+def test_distances_follow_from_the_scores_of_shared_column_sets(spark):
+    # Made-up rows; NULL and '' are two values, but one text.
+    rows = [("a", None, "x"), ("a", "", "xy"), ("b", "k", "xz"), ("b", "kk", None), ("b", "k", "xz"), (None, "q", "")]
+    cols = ["p", "q", "r"]
+    df, cands = table(spark, cols, rows), all_candidates(cols, 2)
+    scores = M.candidate_scores(df, cands).collect()
+    distances = {r["cid"]: r["distance"] for r in M.delta_distances(df, cands, [1] * len(cands), scores=scores).collect()}
+    got = {r["cid"]: (r["holds"], r["min_purity"], r["peak_ratio"], distances[r["cid"]]) for r in scores}
+    assert got == {i: brute(rows, cols, lhs, rhs) for i, (lhs, rhs) in enumerate(cands)}
