@@ -52,6 +52,9 @@ CANDIDATE_SCHEMA = T.StructType(
 # list lives on the driver, so its size is known before the plan is built.
 BROADCAST_CANDIDATES = 100_000
 
+# Values of a large group that one task compares with the whole group.
+PAIR_BLOCK = 1_000
+
 
 def _as_text(c: Column, dtype: T.DataType) -> Column:
     return c if isinstance(dtype, T.StringType) else c.cast("string")
@@ -501,16 +504,18 @@ def score_delta(df: DataFrame, candidates: Sequence[Candidate], delta: int | Seq
 def value_pair_distances(df: DataFrame, candidates: Sequence[Candidate], deltas: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
     """Every unordered pair b1 < b2 of distinct dependent values sharing a group, with the capped distance.
 
-    This report is by definition quadratic in a group's number of distinct
-    values. The self-join is keyed by (cid, x); adaptive execution splits a hot
-    group's partition so one task does not build all of its pairs.
+    This report is by definition quadratic in a group's number of distinct values. The values of a large group are
+    dealt into blocks, and each block meets the whole group in a task of its own. The join is a merge
+    join: neither side is ever held whole, on the driver or in a task.
     """
     key = [*by, "cid", "x"]
     values = _distinct_values(df, candidates, deltas, by)
-    left = values.select(*key, "dl", F.col("b").alias("b1"))
-    right = values.select(*key, F.col("b").alias("b2"))
+    sizes = values.groupBy(*key).agg(F.ceil(F.count(F.lit(1)) / PAIR_BLOCK).cast("int").alias("blocks"), F.count(F.lit(1)).alias("k")).where("k > 1").drop("k")
+    sized = values.join(sizes.hint("merge"), key)
+    left = sized.select(*key, "dl", F.col("b").alias("b1"), F.pmod(F.xxhash64("b"), F.col("blocks")).cast("int").alias("block"))
+    right = sized.select(*key, F.col("b").alias("b2"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     return (
-        left.join(right, key)
+        left.join(right.hint("merge"), [*key, "block"])
         .filter(F.col("b1") < F.col("b2"))
         .select(*key, "b1", "b2", _capped("b1", "b2").cast("int").alias("distance"))
     )

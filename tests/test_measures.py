@@ -177,3 +177,15 @@ def test_distances_follow_from_the_scores_of_shared_column_sets(spark):
     distances = {r["cid"]: r["distance"] for r in M.delta_distances(df, cands, [1] * len(cands), scores=scores).collect()}
     got = {r["cid"]: (r["holds"], r["min_purity"], r["peak_ratio"], distances[r["cid"]]) for r in scores}
     assert got == {i: brute(rows, cols, lhs, rhs) for i, (lhs, rhs) in enumerate(cands)}
+
+
+def test_value_pairs_of_large_groups_meet_in_blocks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(M, "PAIR_BLOCK", 3)
+    values = [f"v{i}" for i in range(20)]
+    df = table(spark, ["a", "b"], [("x", v) for v in values] + [("y", "v1"), ("y", None), (None, "v1")])
+    pairs = M.value_pair_distances(df, [(("a",), "b")], [1])
+    expected = [("x", a, b, min(lev(a, b), 2)) for a, b in combinations(sorted(values), 2)] + [("y", "", "v1", 2)]
+    assert sorted((r["x"][0], r["b1"], r["b2"], r["distance"]) for r in pairs.collect()) == sorted(expected)
+    capsys.readouterr()
+    pairs.explain()
+    assert "Broadcast" not in capsys.readouterr().out
