@@ -14,6 +14,9 @@ from ..session import input_dir, new_run_dir
 from ..sources.tables import EXTRACT_KEY, load_table
 from ..sources.versions import publish
 
+# Up to so many departing pairs, their hashes are sent to every task.
+BROADCAST_PAIRS = 500_000
+
 
 def correct_city_spellings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Correct residential cities one edit away from the prevailing spelling of their zip code.
@@ -46,8 +49,13 @@ def suspect_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     path = os.path.join(new_run_dir(spark, "suspect_cells"), "pairs")
     counted = measures.pair_counts(extract, wanted)
     groups = repair.prevailing_values(counted, ["cid", "x"], "b").where("share < 1").join(F.broadcast(requests), "cid").where("share >= tau")
-    counted.join(groups, ["cid", "x"]).where("not b <=> expected").drop("n", "tau").write.parquet(path)
+    pair = F.xxhash64("cid", "x", "b")
+    counted.join(groups.hint("merge"), ["cid", "x"]).where("not b <=> expected").drop("n", "tau").withColumn("pair", pair).write.parquet(path)
     departing = spark.read.parquet(path).withColumnRenamed("b", "value")
-    cells = measures.fan_out(extract.withColumn("__record", col(EXTRACT_KEY)), wanted, by=["__record"])
-    found = cells.join(departing, (cells["cid"] == departing["cid"]) & (cells["x"] == departing["x"]) & F.col("b").eqNullSafe(F.col("value")))
+    suspect = [r["cid"] for r in departing.select("cid").distinct().collect()]  # no more than there are requests
+    cells = measures.fan_out(extract.withColumn("__record", col(EXTRACT_KEY)), wanted, by=["__record"]).where(F.col("cid").isin(suspect)).withColumn("pair", pair)
+    if departing.count() <= BROADCAST_PAIRS:  # few pairs: most cells are ruled out where they are read, by 8 bytes a pair
+        cells = cells.join(F.broadcast(departing.select("pair").distinct()), "pair", "left_semi")
+    same = (cells["pair"] == departing["pair"]) & (cells["cid"] == departing["cid"]) & (cells["x"] == departing["x"])
+    found = cells.join(departing.hint("merge"), same & F.col("b").eqNullSafe(F.col("value")))
     return found.select("check_id", F.col("__record").alias(EXTRACT_KEY), "rhs", "value", F.col("expected").alias("expected_value"), "share")
