@@ -33,9 +33,22 @@ def trim_ws(value: Column) -> Column:
     return F.btrim(value, F.lit(UNICODE_WHITESPACE))
 
 
-def trim_all(fields: Column) -> Column:
-    """Trim every element of an array of fields."""
-    return F.transform(fields, trim_ws)
+# White space of one byte other than the plain space, and the tab, which no field holds.
+CONTROL_WHITESPACE = [c for c in UNICODE_WHITESPACE if c < "\x80" and c not in " \t"]
+
+
+def trim_all(fields: Column, line: Column | None = None) -> Column:
+    """Trim every element of an array of fields.
+
+    With `line`, the text that the fields come from, most lines take a faster way: plain ASCII without control
+    characters has only plain spaces to remove.
+    """
+    if line is None:
+        return F.transform(fields, trim_ws)
+    plain = F.octet_length(line) == F.char_length(line)
+    for c in CONTROL_WHITESPACE:
+        plain = plain & ~line.contains(c)
+    return F.when(plain, F.transform(fields, lambda f: F.trim(f))).otherwise(F.transform(fields, trim_ws))
 
 
 def blank(value: Column) -> Column:

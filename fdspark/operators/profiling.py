@@ -308,8 +308,9 @@ def pair_cardinalities(pairs: DataFrame, group: Sequence[str]) -> DataFrame:
     if not group:
         raise ValueError("pair_cardinalities needs at least one group column")
     distinct_pairs = pairs.select(*group, "code", "label").distinct()
-    n_pairs = distinct_pairs.groupBy(*group).agg(F.count(F.lit(1)).alias("n_pairs"))
-    n_codes = distinct_pairs.select(*group, "code").distinct().groupBy(*group).agg(F.count(F.lit(1)).alias("n_codes"))
-    n_labels = distinct_pairs.select(*group, "label").distinct().groupBy(*group).agg(F.count(F.lit(1)).alias("n_labels"))
-    out = n_pairs.join(n_codes, list(group)).join(n_labels, list(group))
+
+    def different(name: str) -> Column:  # NULL is a value like any other
+        return (F.count_distinct(name) + F.max(F.col(name).isNull().cast("int"))).alias(f"n_{name}s")
+
+    out = distinct_pairs.groupBy(*group).agg(F.count(F.lit(1)).alias("n_pairs"), different("code"), different("label"))
     return out.withColumn("one_to_one", (F.col("n_codes") == F.col("n_pairs")) & (F.col("n_labels") == F.col("n_pairs")))

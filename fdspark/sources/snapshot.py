@@ -61,15 +61,16 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     Adds `fields` (raw pieces between tabs), `n_fields`, `well_formed` (exactly
     the layout's width), `trimmed` (each field trimmed of Unicode white space)
     and `is_header` (the trimmed fields equal the layout names). All of it is
-    narrow: one split per line, no shuffle.
+    narrow: one split per line, no shuffle. Only a line that holds the layout's first name
+    is compared with the header, so a filter on `is_header` need not trim the others.
     """
     fields = split_fields(F.col("value"))
     return (
         lines.withColumn("fields", fields)
         .withColumn("n_fields", F.size("fields"))
         .withColumn("well_formed", F.col("n_fields") == F.lit(layout.width))
-        .withColumn("trimmed", trim_all(F.col("fields")))
-        .withColumn("is_header", F.col("well_formed") & (F.col("trimmed") == header_array(layout)))
+        .withColumn("trimmed", trim_all(F.col("fields"), F.col("value")))
+        .withColumn("is_header", F.col("well_formed") & F.col("value").contains(layout.names[0]) & (F.col("trimmed") == header_array(layout)))
     )
 
 

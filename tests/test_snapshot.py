@@ -101,3 +101,10 @@ def test_writing_a_tab_fails(spark):
     except ValueError:
         return
     raise AssertionError("a value with a tab was written")
+
+
+def test_fields_of_any_line_are_trimmed_like_python_strip(spark):
+    lines = [" a \t b\tc ", "\x1ca\t b \tc\r", "é \t \tin ner", "\t\t", "id\tname\tcity"]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "line_no long, value string")
+    parsed = {r["line_no"]: (r["trimmed"], r["is_header"]) for r in parse_lines(df, LAYOUT).collect()}
+    assert parsed == {i: ([f.strip() for f in v.split("\t")], i == 4) for i, v in enumerate(lines)}
