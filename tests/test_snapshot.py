@@ -6,12 +6,13 @@ import os
 import tempfile
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from fdspark.functions.text import UNICODE_WHITESPACE, trim_ws
 from fdspark.jobs.snapshot import clean_lines
 from fdspark.operators import cleaning
-from fdspark.sources.delimited import read_delimited_file, write_delimited_file
+from fdspark.sources.delimited import _packed, _unpacked, read_delimited_file, write_delimited_file
 from fdspark.sources.snapshot import Layout, data_rows, parse_lines
 
 LAYOUT = Layout(names=("id", "name", "city"))
@@ -108,3 +109,11 @@ def test_fields_of_any_line_are_trimmed_like_python_strip(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "line_no long, value string")
     parsed = {r["line_no"]: (r["trimmed"], r["is_header"]) for r in parse_lines(df, LAYOUT).collect()}
     assert parsed == {i: ([f.strip() for f in v.split("\t")], i == 4) for i, v in enumerate(lines)}
+
+
+def test_one_file_is_gathered_in_compressed_blocks():
+    lines = pa.record_batch({"__o": pa.array([1] * 2000, pa.int32()), "value": [f"{i}\tDurham\tCounty é" for i in range(2000)]})
+    (block,) = _packed(iter([lines]))
+    assert block.nbytes < lines.nbytes / 4
+    (text,) = _unpacked(iter([block]))
+    assert text["value"][0].as_py().split("\n") == lines["value"].to_pylist()
