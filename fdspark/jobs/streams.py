@@ -27,7 +27,7 @@ from .snapshot import lines_of_current_files, replaced_files
 
 SNAPSHOT_WIDTH = 90
 # Bumped when a job's sink layout changes, so old checkpoints are not resumed.
-STATE_VERSION = "v2"
+STATE_VERSION = "v3"
 
 
 def _layout(spark: SparkSession, base_dir: str) -> Layout:
@@ -110,8 +110,8 @@ def stream_value_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_dependency_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether each valid requested dependency still holds over the streamed data lines, and how many groups break it.
 
-    The state is one (min, max) of the dependent per requested dependency and
-    determinant group; a group breaks the request when they differ. State is kept per
+    Each batch appends the range of the dependent's hashes per requested dependency and
+    determinant group; a group breaks the request when its merged range holds more than one. They are kept per
     set of requested dependencies: a changed set reads the lines again, and requests that
     name the same dependency share its state.
     """
@@ -122,12 +122,11 @@ def stream_dependency_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     table = os.path.join(root, "groups")
     ids = spark.createDataFrame([(wanted.index((tuple(c.lhs), c.rhs)), c.check_id) for c in checks], "did int, check_id long")
     if checks:
-        ranges = _check_ranges(_stream(spark, base_dir), layout, wanted)
-        q = S.start_aggregate(ranges, table, os.path.join(root, "ckpt"))
+        q = S.start_partials(_stream(spark, base_dir), lambda lines: _check_ranges(lines, layout, wanted), table, os.path.join(root, "ckpt"))
         S.run_to_end(q)
-    schema = T.StructType([T.StructField("did", T.IntegerType()), T.StructField("x", T.ArrayType(T.StringType())), T.StructField("lo", T.StringType()), T.StructField("hi", T.StringType())])
-    groups = S.latest_per_key(spark, table, ["did", "x"], schema)
-    per = groups.groupBy("did").agg(F.count(F.lit(1)).alias("n_groups"), F.count_if(F.col("lo") != F.col("hi")).alias("n_broken_groups"))
+    ranges = spark.read.parquet(table) if S.table_exists(spark, table) else spark.createDataFrame([], "did int, x array<string>, lo1 long, hi1 long, lo2 long, hi2 long")
+    groups = ranges.groupBy("did", "x").agg(*[f(c).alias(c) for c, f in (("lo1", F.min), ("hi1", F.max), ("lo2", F.min), ("hi2", F.max))])
+    per = groups.groupBy("did").agg(F.count(F.lit(1)).alias("n_groups"), F.count_if((F.col("lo1") != F.col("hi1")) | (F.col("lo2") != F.col("hi2"))).alias("n_broken_groups"))
     out = F.broadcast(ids).join(per, "did", "left")
     return out.select(
         "check_id",
@@ -138,6 +137,7 @@ def stream_dependency_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _check_ranges(lines: DataFrame, layout: Layout, wanted: list[tuple[tuple[str, ...], str]]) -> DataFrame:
+    """Per dependency and group, the least and greatest of two 64-bit hashes of the dependent: numbers aggregate in place, without a sort."""
     parsed = parse_lines(lines, layout).filter(F.col("well_formed") & ~F.col("is_header"))
     t = F.col("trimmed")
     elems = [
@@ -148,7 +148,8 @@ def _check_ranges(lines: DataFrame, layout: Layout, wanted: list[tuple[tuple[str
         )
         for i, (lhs, rhs) in enumerate(wanted)
     ]
-    return parsed.select(F.inline(F.array(*elems))).groupBy("did", "x").agg(F.min("b").alias("lo"), F.max("b").alias("hi"))
+    hashed = parsed.select(F.inline(F.array(*elems))).select("did", "x", F.xxhash64("b").alias("h1"), F.xxhash64(F.lit(1), "b").alias("h2"))
+    return hashed.groupBy("did", "x").agg(F.min("h1").alias("lo1"), F.max("h1").alias("hi1"), F.min("h2").alias("lo2"), F.max("h2").alias("hi2"))
 
 
 def incremental_exact_discovery(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ sinks that survive a restart without losing or doubling rows:
 
 * row sinks (parsed lines, quarantine) are file sinks, which commit each
   micro-batch exactly once through the checkpoint and their own log;
-* running aggregates are written in update mode by `foreachBatch`, appending
+* ranges of values are appended per batch and merged by their readers, without state;
+* other running aggregates are written in update mode by `foreachBatch`, appending
   the changed keys tagged with the batch id. A retried batch rewrites the same
   rows with the same id, so readers take, per key, the row of the newest batch
   and drop repeats.
@@ -143,6 +144,16 @@ def start_aggregate(agg: DataFrame, table: str, checkpoint: str, available_now:
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
+def start_partials(lines: DataFrame, partial: Callable[[DataFrame], DataFrame], table: str, checkpoint: str, available_now: bool = True):
+    """Append what each batch of lines amounts to. For aggregates that ignore repeats, such as min and max.
+
+    No state is kept between batches: readers aggregate the appended rows once more, and a retried batch adds nothing.
+    """
+    append = _append_batches(table)
+    w = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda batch, batch_id: append(partial(batch), batch_id))
+    return (w.trigger(availableNow=True) if available_now else w).start()
+
+
 def latest_per_key(spark: SparkSession, table: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
     """The newest row per key of an appended aggregate table (repeats of a retried batch collapse)."""
     if not table_exists(spark, table):
@@ -204,6 +215,7 @@ __all__ = [
     "start_aggregate",
     "start_append",
     "start_ingest",
+    "start_partials",
     "start_quarantine",
     "stream_key",
     "table_exists",

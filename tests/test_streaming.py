@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from fdspark.jobs.streams import _check_ranges
 from fdspark.streaming import snapshot_stream as S
 from fdspark.sources.snapshot import Layout
 
@@ -45,3 +46,20 @@ def test_counts_and_quarantine_survive_restarts(spark):
     assert got == [(5, 3, 1, 1, 1), (6, 3, 2, 0, 1)]
     bad = sorted((r["file_id"], r["line_no"], r["n_fields"]) for r in spark.read.parquet(q_table).collect())
     assert bad == [(1, 3, 2), (2, 2, 4)]
+
+
+def test_dependency_ranges_need_no_state_between_batches(spark):
+    root = tempfile.mkdtemp(prefix="fdspark-stream-")
+    landing, table, checkpoint = (os.path.join(root, n) for n in ("landing", "ranges", "ckpt"))
+    os.makedirs(landing)
+    # Made-up lines: id 1 gets a second city only in the last file.
+    batches = [[(1, 2, 5, "1\tAnn\tCary"), (1, 3, 5, "2\tBo\tApex")], [(1, 2, 5, "1\tAnn\tCary")], [(2, 1, 6, "1\tAnn\tApex")]]
+    broken = []
+    for i, rows in enumerate(batches):
+        _land(spark, landing, i, rows)
+        src = spark.readStream.schema(S.LINE_SCHEMA).option("recursiveFileLookup", "true").parquet(landing)
+        S.run_to_end(S.start_partials(src, lambda lines: _check_ranges(lines, LAYOUT, [(("id",), "city")]), table, checkpoint))
+        merged = spark.read.parquet(table).groupBy("did", "x").agg({"lo1": "min", "hi1": "max"}).collect()
+        broken.append([r["x"] for r in merged if r["min(lo1)"] != r["max(hi1)"]])
+    assert broken == [[], [], [["1"]]]
+    assert not os.path.exists(os.path.join(checkpoint, "state"))
