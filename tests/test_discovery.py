@@ -142,3 +142,23 @@ def test_level_wise_soft_search_with_purity_bound(spark, monkeypatch, tau):
     df = table(spark, cols, rows)
     monkeypatch.setattr(D, "SINGLE_PASS_LIMIT", 0)
     assert found(D.discover_soft(df, tau=tau, columns=cols)) == brute_soft(rows, cols, tau)
+
+
+def scored_in_full(monkeypatch, search):
+    """The candidates that a search scores on all rows."""
+    scored, score = [], D.M.candidate_scores
+    monkeypatch.setattr(D.M, "candidate_scores", lambda df, cands, by=(): scored.extend(cands) or score(df, cands, by))
+    search().collect()
+    return scored
+
+
+def unrelated(spark, cols):
+    rng = random.Random(4)
+    return table(spark, cols, [tuple(rng.choice(["a", "bcd", "efghi"]) for _ in cols) for _ in range(300)])
+
+
+def test_samples_spare_a_small_search_the_scores_on_all_rows(spark, monkeypatch):
+    cols = ["c0", "c1", "c2", "c3", "c4"]
+    df = unrelated(spark, cols)
+    monkeypatch.setattr(D, "SINGLE_PASS_ROWS", 0, raising=False)
+    assert scored_in_full(monkeypatch, lambda: D.discover_dependencies(df, exact=True, tau=0.9, delta=1, columns=cols)) == []
