@@ -162,3 +162,10 @@ def test_samples_spare_a_small_search_the_scores_on_all_rows(spark, monkeypatch)
     df = unrelated(spark, cols)
     monkeypatch.setattr(D, "SINGLE_PASS_ROWS", 0, raising=False)
     assert scored_in_full(monkeypatch, lambda: D.discover_dependencies(df, exact=True, tau=0.9, delta=1, columns=cols)) == []
+
+
+def test_samples_spare_a_small_delta_search_the_distances_on_all_rows(spark, monkeypatch):
+    cols = ["c0", "c1", "c2", "c3"]
+    df = unrelated(spark, cols)
+    monkeypatch.setattr(D, "SINGLE_PASS_ROWS", 0, raising=False)
+    assert scored_in_full(monkeypatch, lambda: D.discover_delta(df, columns=cols)) == []
