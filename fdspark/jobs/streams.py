@@ -28,6 +28,10 @@ from .snapshot import lines_of_current_files, replaced_files
 SNAPSHOT_WIDTH = 90
 # Bumped when a job's sink layout changes, so old checkpoints are not resumed.
 STATE_VERSION = "v3"
+# One in so many lines of a batch is tested first for broken dependencies.
+FIRST_PART = 64
+# Parts of a group's range, each with how it is merged and the hash that it is made from.
+_RANGE = {"lo1": (F.min, "h1"), "hi1": (F.max, "h1"), "lo2": (F.min, "h2"), "hi2": (F.max, "h2")}
 
 
 def _layout(spark: SparkSession, base_dir: str) -> Layout:
@@ -125,7 +129,7 @@ def stream_dependency_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
         q = S.start_partials(_stream(spark, base_dir), lambda lines: _check_ranges(lines, layout, wanted), table, os.path.join(root, "ckpt"))
         S.run_to_end(q)
     ranges = spark.read.parquet(table) if S.table_exists(spark, table) else spark.createDataFrame([], "did int, x array<string>, lo1 long, hi1 long, lo2 long, hi2 long")
-    groups = ranges.groupBy("did", "x").agg(*[f(c).alias(c) for c, f in (("lo1", F.min), ("hi1", F.max), ("lo2", F.min), ("hi2", F.max))])
+    groups = ranges.groupBy("did", "x").agg(*[f(c).alias(c) for c, (f, _) in _RANGE.items()])
     per = groups.groupBy("did").agg(F.count(F.lit(1)).alias("n_groups"), F.count_if((F.col("lo1") != F.col("hi1")) | (F.col("lo2") != F.col("hi2"))).alias("n_broken_groups"))
     out = F.broadcast(ids).join(per, "did", "left")
     return out.select(
@@ -136,8 +140,11 @@ def stream_dependency_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _check_ranges(lines: DataFrame, layout: Layout, wanted: list[tuple[tuple[str, ...], str]]) -> DataFrame:
-    """Per dependency and group, the least and greatest of two 64-bit hashes of the dependent: numbers aggregate in place, without a sort."""
+def _check_ranges(lines: DataFrame, layout: Layout, wanted: list[tuple[tuple[str, ...], str]], ids: list[int] | None = None) -> DataFrame:
+    """Per dependency and group, the least and greatest of two 64-bit hashes of the dependent: numbers aggregate in place, without a sort.
+
+    Dependencies are numbered by `ids`, or else by their places in `wanted`.
+    """
     parsed = parse_lines(lines, layout).filter(F.col("well_formed") & ~F.col("is_header"))
     t = F.col("trimmed")
     elems = [
@@ -146,58 +153,60 @@ def _check_ranges(lines: DataFrame, layout: Layout, wanted: list[tuple[tuple[str
             F.array(*[t.getItem(layout.position(n)) for n in lhs]).alias("x"),
             t.getItem(layout.position(rhs)).alias("b"),
         )
-        for i, (lhs, rhs) in enumerate(wanted)
+        for i, (lhs, rhs) in zip(ids or range(len(wanted)), wanted)
     ]
     hashed = parsed.select(F.inline(F.array(*elems))).select("did", "x", F.xxhash64("b").alias("h1"), F.xxhash64(F.lit(1), "b").alias("h2"))
-    return hashed.groupBy("did", "x").agg(F.min("h1").alias("lo1"), F.max("h1").alias("hi1"), F.min("h2").alias("lo2"), F.max("h2").alias("hi2"))
+    return hashed.groupBy("did", "x").agg(*[f(h).alias(c) for c, (f, h) in _RANGE.items()])
 
 
 def incremental_exact_discovery(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keep the minimal exact dependencies among five layout fields current as lines arrive.
 
-    The stream keeps, per determinant and group, the min and max of every
-    searched field. After each micro-batch the changed groups mark the
-    candidates they break; a broken candidate stays broken, so the current
-    result is the minimal set among the unbroken candidates, published per
-    batch without rescanning old lines.
+    A broken candidate stays broken, so only the others are followed. Each batch first tests them on a
+    small part of its lines, then appends, for those that are left, the range of the dependent's hashes per
+    determinant group. The merged ranges show which candidates the batch broke. The current result is the minimal
+    set among the unbroken candidates, published per batch without rescanning old lines.
     """
     layout = _layout(spark, base_dir)
     cols = list(SEARCHED_COLUMNS)
     cands = all_candidates(cols, 3)
-    dets: dict[tuple[str, ...], int] = {}
-    for lhs, _ in cands:
-        dets.setdefault(lhs, len(dets))
-    root = _paths(spark, "incremental_exact_discovery", base_dir)
-    broken_table = os.path.join(root, "broken")
-    result_table = os.path.join(root, "result")
-    seen_table = os.path.join(root, "seen")
-    ranges = S.group_ranges(_stream(spark, base_dir), layout, [(d, lhs) for lhs, d in dets.items()], cols)
-    cand_rows = [(i, dets[lhs], cols.index(rhs)) for i, (lhs, rhs) in enumerate(cands)]
+    root = _paths(spark, "incremental_exact_discovery", base_dir, json.dumps(cols))
+    groups_table, broken_table, result_table, batches_table = (os.path.join(root, n) for n in ("groups", "broken", "result", "batches"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        checks = [
-            F.when((F.col("did") == d) & (F.col(f"lo{j}") != F.col(f"hi{j}")), F.lit(i)) for i, d, j in cand_rows
-        ]
-        newly = batch.select(F.explode(F.filter(F.array(*checks), lambda c: c.isNotNull())).alias("cid")).distinct()
-        newly.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(broken_table)
-        seen = batch.limit(1).count() > 0
-        batch.unpersist()
-        batch.sparkSession.createDataFrame([(batch_id, seen)], "batch_id long, seen boolean").write.mode("append").parquet(seen_table)
-        spark_ = batch.sparkSession
-        broken = {r["cid"] for r in spark_.read.parquet(broken_table).select("cid").distinct().collect()}
-        any_rows = spark_.read.parquet(seen_table).filter("seen").limit(1).count() > 0
+        session = batch.sparkSession
+        broken = {r["cid"] for r in session.read.parquet(broken_table).distinct().collect()} if S.table_exists(session, broken_table) else set()
+
+        def ranges(lines: DataFrame) -> DataFrame:
+            followed = [i for i in range(len(cands)) if i not in broken]
+            return _check_ranges(lines, layout, [cands[i] for i in followed], followed)
+
+        def note_broken(groups: DataFrame) -> None:
+            found = groups.where((F.col("lo1") != F.col("hi1")) | (F.col("lo2") != F.col("hi2"))).select("did").distinct().collect()
+            if found:
+                session.createDataFrame([(r["did"],) for r in found], "cid int").coalesce(1).write.mode("append").parquet(broken_table)
+                broken.update(r["did"] for r in found)
+
+        any_rows = False
+        if len(broken) < len(cands):
+            note_broken(ranges(batch.where(F.pmod(F.xxhash64("file_id", "line_no"), F.lit(FIRST_PART)) == 0)))
+        if len(broken) < len(cands):
+            ranges(batch).write.mode("append").parquet(groups_table)
+            known = session.read.parquet(groups_table).where(~F.col("did").isin(sorted(broken)))
+            any_rows = known.limit(1).count() > 0
+            note_broken(known.groupBy("did", "x").agg(*[f(c).alias(c) for c, (f, _) in _RANGE.items()]))
         holds = minimal([c for i, c in enumerate(cands) if i not in broken]) if any_rows else []
         rows = [("exact", list(lhs), rhs, len(lhs), 1.0, 0, batch_id) for lhs, rhs in holds]
-        batch.sparkSession.createDataFrame(rows, _RESULT_WITH_BATCH).write.mode("append").parquet(result_table)
+        session.createDataFrame(rows, _RESULT_WITH_BATCH).write.mode("append").parquet(result_table)
+        session.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("append").parquet(batches_table)
 
-    w = ranges.writeStream.outputMode("update").option("checkpointLocation", os.path.join(root, "ckpt")).foreachBatch(publish)
+    w = _stream(spark, base_dir).writeStream.option("checkpointLocation", os.path.join(root, "ckpt")).foreachBatch(publish)
     S.run_to_end(w.trigger(availableNow=True).start())
-    if not S.table_exists(spark, result_table):
+    if not S.table_exists(spark, batches_table):
         return spark.createDataFrame([], _RESULT)
     res = spark.read.schema(_RESULT_WITH_BATCH).parquet(result_table)
     # The newest batch may have left no dependency, and then it has no rows in the result table.
-    last = spark.read.parquet(seen_table).agg(F.max("batch_id")).collect()[0][0]
+    last = spark.read.parquet(batches_table).agg(F.max("batch_id")).collect()[0][0]
     return res.filter(F.col("batch_id") == last).drop("batch_id").distinct()
 
 

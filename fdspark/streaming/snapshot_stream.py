@@ -181,32 +181,11 @@ def field_value_counts(lines: DataFrame, layout: Layout, fields: Sequence[str])
     return parsed.select(F.inline(F.array(*elems))).groupBy("field_name", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
-def group_ranges(lines: DataFrame, layout: Layout, determinants: Sequence[tuple[int, Sequence[str]]], dependents: Sequence[str]) -> DataFrame:
-    """Per determinant id and group of trimmed values: the min and max of each dependent field.
-
-    A group is pure for a dependent exactly when its min equals its max (the
-    trimmed fields are never NULL). Repeated lines change neither, so no
-    deduplication state is needed.
-    """
-    parsed = parse_lines(lines, layout).filter(F.col("well_formed") & ~F.col("is_header"))
-    elems = [
-        F.struct(F.lit(did).alias("did"), F.array(*[F.col("trimmed").getItem(layout.position(n)) for n in lhs]).alias("x"))
-        for did, lhs in determinants
-    ]
-    deps = [F.col("trimmed").getItem(layout.position(n)).alias(f"d{j}") for j, n in enumerate(dependents)]
-    fan = parsed.select(*deps, F.inline(F.array(*elems)))
-    aggs = []
-    for j in range(len(dependents)):
-        aggs += [F.min(f"d{j}").alias(f"lo{j}"), F.max(f"d{j}").alias(f"hi{j}")]
-    return fan.groupBy("did", "x").agg(*aggs)
-
-
 __all__ = [
     "LINE_SCHEMA",
     "county_line_counts",
     "field_value_counts",
     "fields_as_map",
-    "group_ranges",
     "latest_per_key",
     "read_line_stream",
     "read_table_stream",

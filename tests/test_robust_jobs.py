@@ -10,6 +10,7 @@ from pyspark.sql import Row
 
 from fdspark.jobs import dependencies, extract, snapshot, streams
 from fdspark.plans.discovery import discover_dependencies
+from fdspark.session import job_dir
 from fdspark.sources.delimited import write_delimited_file
 from fdspark.streaming import snapshot_stream as S
 
@@ -49,6 +50,16 @@ def test_a_batch_that_breaks_everything_leaves_no_dependency(spark, folder):
     assert streams.incremental_exact_discovery(spark, folder).count() == 0
 
 
+def test_incremental_discovery_needs_no_state_in_memory(spark, folder):
+    base = ["1", "A", "x", "Ann", "Lee"]
+    land(spark, folder, base)
+    streams.incremental_exact_discovery(spark, folder)
+    land(spark, folder, [*base[:3], "Bea", "Lee"], file_id=2)  # breaks what determines last_name, together with the first batch
+    assert {r["rhs"] for r in streams.incremental_exact_discovery(spark, folder).collect()} == set(FIELDS) - {"last_name"}
+    kept = job_dir(spark, "incremental_exact_discovery").removeprefix("file:")
+    assert not [d for d, _, _ in os.walk(kept) if os.path.basename(d) == "state"]
+
+
 def test_table_exists_takes_uris(spark, folder):
     assert S.table_exists(spark, f"file://{folder}/layout_fields.parquet")
     assert not S.table_exists(spark, f"file://{folder}/nothing.parquet")
