@@ -152,24 +152,15 @@ def ingest_snapshot_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     layout = _layout(spark, base_dir)
     out_dir = new_run_dir(spark, "ingest_snapshot_lines")
-    # Stored copies of a line are identical rows, so distinct keeps one per (file_id, line_no);
-    # the lines are parsed once and the three outputs share the parse.
-    parsed = (
-        parse_lines(_lines(spark, base_dir).distinct(), layout)
-        .select("file_id", "line_no", F.col("county_id").alias(STORED_COUNTY), "value", "n_fields", "well_formed", "is_header", *fields_as_columns(layout))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    lines = _lines(spark, base_dir)
+    # Stored copies of a line are identical rows, so distinct keeps one per (file_id, line_no).
+    data_rows(lines.distinct(), layout).select("file_id", "line_no", F.col("county_id").alias(STORED_COUNTY), *fields_as_columns(layout)).write.parquet(
+        os.path.join(out_dir, "parsed")
     )
-    try:
-        rows = parsed.filter(F.col("well_formed") & ~F.col("is_header"))
-        rows.select("file_id", "line_no", STORED_COUNTY, *[col(n) for n in layout.names]).write.parquet(os.path.join(out_dir, "parsed"))
-        parsed.filter(~F.col("well_formed")).select("file_id", "line_no", F.col(STORED_COUNTY).alias("county_id"), "value", "n_fields").write.parquet(
-            os.path.join(out_dir, "quarantine")
-        )
-        first = parsed.filter(F.col("line_no") == 1).groupBy("file_id").agg(F.max(F.col("is_header").cast("int")).alias("ok"))
-        files = parsed.select("file_id").distinct().join(first, "file_id", "left")
-        files.filter(F.coalesce(F.col("ok"), F.lit(0)) == 0).select("file_id").write.parquet(os.path.join(out_dir, "files_without_header"))
-    finally:
-        parsed.unpersist()
+    malformed = cleaning.malformed_rows(lines, layout.width).distinct()
+    malformed.select("file_id", "line_no", "county_id", "value", "n_fields").write.parquet(os.path.join(out_dir, "quarantine"))
+    first = parse_lines(lines.filter(F.col("line_no") == 1), layout).filter("is_header").select("file_id")
+    lines.select("file_id").distinct().join(first.distinct(), "file_id", "left_anti").write.parquet(os.path.join(out_dir, "files_without_header"))
     table = spark.read.parquet(os.path.join(out_dir, "parsed"))
     return table.select("file_id", "line_no", F.col(STORED_COUNTY).alias("county_id"), F.map_from_arrays(F.array(*[F.lit(n) for n in layout.names]), F.array(*[col(n) for n in layout.names])).alias("fields"))
 

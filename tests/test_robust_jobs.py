@@ -60,6 +60,21 @@ def test_incremental_discovery_needs_no_state_in_memory(spark, folder):
     assert not [d for d, _, _ in os.walk(kept) if os.path.basename(d) == "state"]
 
 
+def test_ingest_writes_its_tables_without_a_cache(spark, folder, monkeypatch):
+    header = "\t".join(FIELDS + [f"f{i}" for i in range(85)])
+    land(spark, folder, ["1", "A", "x", " Ann ", "Lee"], [header], ["broken"], ["broken"])
+    land(spark, folder, ["2", "A", "x", "Bo", "Lee"], ["worse"], file_id=2)
+    land(spark, folder, ["2", "A", "x", "Bo", "Lee"], ["worse"], file_id=2)  # stored copies
+    out = tempfile.mkdtemp(prefix="fdspark-ingest-")
+    monkeypatch.setattr(snapshot, "new_run_dir", lambda *_: out)
+    monkeypatch.setattr(type(spark.range(1)), "persist", None)
+    rows = snapshot.ingest_snapshot_lines(spark, folder).collect()
+    assert sorted((r["file_id"], r["line_no"], r["county_id"], r["fields"]["last_name"]) for r in rows) == [(1, 0, 7, "Ann"), (2, 0, 7, "Bo")]
+    bad = spark.read.parquet(f"{out}/quarantine").collect()
+    assert sorted((r["file_id"], r["line_no"], r["value"], r["n_fields"]) for r in bad) == [(1, 2, "broken", 1), (1, 3, "broken", 1), (2, 1, "worse", 1)]
+    assert [r["file_id"] for r in spark.read.parquet(f"{out}/files_without_header").collect()] == [2]
+
+
 def test_table_exists_takes_uris(spark, folder):
     assert S.table_exists(spark, f"file://{folder}/layout_fields.parquet")
     assert not S.table_exists(spark, f"file://{folder}/nothing.parquet")
