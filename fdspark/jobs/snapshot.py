@@ -19,7 +19,7 @@ from ..operators import cleaning, profiling
 from ..plans import discovery
 from ..session import input_dir, new_run_dir
 from ..sources.delimited import read_delimited_lines, write_delimited_file
-from ..sources.snapshot import Layout, data_rows, fields_as_columns, fields_as_map, load_layout, parse_lines
+from ..sources.snapshot import Layout, data_columns, data_frequencies, data_neighbours, data_rows, fields_as_columns, fields_as_map, load_layout, parse_lines
 from ..sources.tables import load_table
 from ..sources.versions import publish
 
@@ -437,29 +437,21 @@ def clean_lines(spark: SparkSession, lines: DataFrame, layout: Layout, out_dir:
     `<out_dir>/quarantine`, the profile to `<out_dir>/profile` and the cleaned
     text (kept columns in layout order, trimmed, unquoted) to part files in
     `<out_dir>/cleaned.tsv`, of which the first starts with the only header. Fails when no
-    column is kept, or when a kept one has a value with a line break. The data rows are
-    parsed once into flat trimmed columns and kept for the profile and the
-    write; the pass that fills that cache also checks for tabs and line breaks.
+    column is kept, or when a kept one has a value with a line break. The lines are read once
+    for all counts and once for the kept columns, so no table of parsed fields is held.
     """
     counted = lines.select("file_id", "line_no", n_fields_of(F.col("value")).alias("n_fields"))
     counted.filter(F.col("n_fields") != layout.width).write.parquet(os.path.join(out_dir, "quarantine"))
-    rows = parse_lines(lines, layout).filter(F.col("well_formed") & ~F.col("is_header"))
-    wide = rows.select(*fields_as_columns(layout)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        broken = [F.max((F.col(n).contains("\r") | F.col(n).contains("\n")).cast("int")).alias(n) for n in layout.names]
-        check = wide.agg(*broken).collect()[0]
-        prof = profiling.profile_table(wide, list(layout.names), drop=[n for n in layout.names if n in layout.always_drop])
-        prof.write.parquet(os.path.join(out_dir, "profile"))
-        prof = spark.read.parquet(os.path.join(out_dir, "profile"))
-        kept = [r["column_name"] for r in prof.filter("keep").orderBy("position").collect()]
-        if not kept:
-            raise ValueError("cleaning keeps no column")
-        if any(check[n] for n in kept):
-            raise ValueError("a value contains a line break; it cannot be written as tab-separated text")
-        write_delimited_file(wide.select(*kept), os.path.join(out_dir, "cleaned.tsv"), single_file=False, checked=True)
-    finally:
-        wide.unpersist()
-    cleaned = data_rows(lines, layout).select(*fields_as_columns(layout, kept))
+    stats = profiling.stats_of_frequencies(data_frequencies(lines, layout), lambda positions: data_neighbours(lines, layout, positions), layout.names, layout.always_drop)
+    profiling.profile_of_stats(spark, stats).coalesce(1).write.parquet(os.path.join(out_dir, "profile"))
+    prof = spark.read.parquet(os.path.join(out_dir, "profile"))
+    kept = [r["column_name"] for r in prof.filter("keep").orderBy("position").collect()]
+    if not kept:
+        raise ValueError("cleaning keeps no column")
+    if any(s.line_breaks for s in stats if s.column_name in kept):
+        raise ValueError("a value contains a line break; it cannot be written as tab-separated text")
+    cleaned = data_columns(lines, layout, kept)
+    write_delimited_file(cleaned, os.path.join(out_dir, "cleaned.tsv"), single_file=False, checked=True)
     return prof, cleaned
 
 
@@ -474,6 +466,5 @@ def clean_then_discover(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean the snapshot lines, then find the minimal exact dependencies among the first five kept columns."""
     layout = _layout(spark, base_dir)
     lines = _lines(spark, base_dir)
-    prof, cleaned = clean_lines(spark, lines, layout, new_run_dir(spark, "clean_then_discover"))
-    kept = [r["column_name"] for r in prof.filter("keep").orderBy("position").collect()][:5]
-    return discovery.discover_exact(cleaned, columns=kept)
+    _, cleaned = clean_lines(spark, lines, layout, new_run_dir(spark, "clean_then_discover"))
+    return discovery.discover_exact(cleaned, columns=cleaned.columns[:5])

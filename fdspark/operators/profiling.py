@@ -9,10 +9,10 @@ walk whose input size is the width of the table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -131,6 +131,7 @@ class ColumnStats:
     n_blank: int
     maps_to_next: bool | None
     listed: bool = False
+    line_breaks: bool = False  # whether a value holds one
 
 
 def prune_walk(stats: Sequence[ColumnStats]) -> list[tuple[bool, str | None]]:
@@ -182,18 +183,34 @@ def column_stats(df: DataFrame, columns: Sequence[str], listed: Sequence[str] =
     alone, and not where the numbers settle it: constants map to constants and
     keys to keys.
     """
-    counts = {r["position"]: r for r in profile_counts(df, columns).collect()}
+
+    def neighbours(positions: list[int]) -> DataFrame:
+        elems = [
+            F.struct(F.lit(i).alias("position"), _text(df, columns[i]).alias("l"), _text(df, columns[i + 1]).alias("r"))
+            for i in positions
+        ]
+        return df.select(F.inline(F.array(*elems)))
+
+    return stats_of_frequencies(value_frequencies(df, columns), neighbours, columns, listed, position_offset)
+
+
+def stats_of_frequencies(frequencies: DataFrame, neighbours: Callable[[list[int]], DataFrame], columns: Sequence[str], listed: Sequence[str] = (), position_offset: int = 0) -> list[ColumnStats]:
+    """The statistics of `column_stats` from rows per position and value; `neighbours` gives the values (position, l, r) of some columns and their right neighbours."""
+    value = F.col("value")
+    counted = frequencies.groupBy("position").agg(
+        F.sum("n").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_distinct"),
+        F.coalesce(F.sum(F.when(blank(value), F.col("n"))), F.lit(0)).alias("n_blank"),
+        F.max(F.coalesce(value.contains("\r") | value.contains("\n"), F.lit(False))).alias("line_breaks"),
+    )
+    counts = {r["position"]: r for r in counted.collect()}
     n_rows = int(counts[0]["n_rows"]) if 0 in counts else 0
     distinct = [int(counts[i]["n_distinct"]) if i in counts else 0 for i in range(len(columns))]
     equal = [i for i, (a, b) in enumerate(zip(distinct, distinct[1:])) if a == b]
     open_pairs = [i for i in equal if 1 < distinct[i] < n_rows]
     n_pair = {i: distinct[i] for i in equal}
     if open_pairs:
-        elems = [
-            F.struct(F.lit(i).alias("position"), _text(df, columns[i]).alias("l"), _text(df, columns[i + 1]).alias("r"))
-            for i in open_pairs
-        ]
-        pairs = df.select(F.inline(F.array(*elems))).distinct()
+        pairs = neighbours(open_pairs).distinct()
         n_pair |= {r["position"]: r["n"] for r in pairs.groupBy("position").agg(F.count(F.lit(1)).alias("n")).collect()}
     listed_set = set(listed)
     return [
@@ -205,6 +222,7 @@ def column_stats(df: DataFrame, columns: Sequence[str], listed: Sequence[str] =
             int(counts[i]["n_blank"]) if i in counts else 0,
             n_pair.get(i) == distinct[i] if i + 1 < len(columns) else None,
             c in listed_set,
+            bool(counts[i]["line_breaks"]) if i in counts else False,
         )
         for i, c in enumerate(columns)
     ]
@@ -221,13 +239,17 @@ def profile_table(df: DataFrame, columns: Sequence[str] | None = None, drop: Seq
     unknown = [d for d in drop if d not in columns]
     if unknown:
         raise ValueError(f"deny-listed columns are not in the table: {unknown}")
-    stats = column_stats(df, columns, drop, position_offset)
+    return profile_of_stats(df.sparkSession, column_stats(df, columns, drop, position_offset))
+
+
+def profile_of_stats(spark: SparkSession, stats: Sequence[ColumnStats]) -> DataFrame:
+    """The report of `profile_table` from the statistics of all columns."""
     decisions = prune_walk(stats)
     rows = [
         (s.position, s.column_name, s.n_rows, s.n_distinct, s.n_blank, s.maps_to_next, keep, reason)
         for s, (keep, reason) in zip(stats, decisions)
     ]
-    return df.sparkSession.createDataFrame(rows, PROFILE_SCHEMA)
+    return spark.createDataFrame(rows, PROFILE_SCHEMA)
 
 
 def redundant_columns(df: DataFrame, columns: Sequence[str], position_offset: int = 0) -> DataFrame:

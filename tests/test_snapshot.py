@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import Counter
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,7 +14,7 @@ from fdspark.functions.text import UNICODE_WHITESPACE, trim_ws
 from fdspark.jobs.snapshot import clean_lines
 from fdspark.operators import cleaning
 from fdspark.sources.delimited import _packed, _unpacked, read_delimited_file, write_delimited_file
-from fdspark.sources.snapshot import Layout, data_rows, parse_lines
+from fdspark.sources.snapshot import Layout, data_columns, data_frequencies, data_neighbours, data_rows, parse_lines
 
 LAYOUT = Layout(names=("id", "name", "city"))
 
@@ -117,3 +118,26 @@ def test_one_file_is_gathered_in_compressed_blocks():
     assert block.nbytes < lines.nbytes / 4
     (text,) = _unpacked(iter([block]))
     assert text["value"][0].as_py().split("\n") == lines["value"].to_pylist()
+
+
+def test_cleaning_holds_no_table_of_parsed_fields(spark, monkeypatch):
+    df = lines_df(spark)
+
+    def held(*_):
+        raise AssertionError("cleaning keeps a table in memory or on disk")
+
+    monkeypatch.setattr(type(df), "persist", held)
+    monkeypatch.setattr(type(df), "cache", held)
+    _, cleaned = clean_lines(spark, df, LAYOUT, tempfile.mkdtemp(prefix="fdspark-clean-"))
+    assert sorted(r["city"] for r in cleaned.collect()) == ["", "Apex", "Apex", "Cary", "Durham"]
+
+
+def test_batches_of_lines_give_the_fields_of_the_data_rows(spark):
+    # Made-up lines: odd white space, repeated and padded headers, short and long lines, and no text.
+    lines = [v for _, _, v in LINES] + [" a \t b\tc ", "\x1ca\t b \tc\r", "é\t \tin ner", "\t\t", " id\tname \tcity\r", "id\tname\tCary", None]
+    df = spark.createDataFrame([(v,) for v in lines], "value string").repartition(3)
+    rows = [tuple(r["trimmed"]) for r in data_rows(df, LAYOUT).collect()]
+    assert sorted(tuple(r) for r in data_columns(df, LAYOUT, ["city", "id"]).collect()) == sorted((r[2], r[0]) for r in rows)
+    counted = {(r["position"], r["value"]): r["n"] for r in data_frequencies(df, LAYOUT).collect()}
+    assert counted == Counter((i, v) for r in rows for i, v in enumerate(r))
+    assert {tuple(r) for r in data_neighbours(df, LAYOUT, [0, 1]).collect()} == {(i, r[i], r[i + 1]) for r in rows for i in (0, 1)}
