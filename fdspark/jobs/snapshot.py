@@ -467,4 +467,5 @@ def clean_then_discover(spark: SparkSession, base_dir: str) -> DataFrame:
     layout = _layout(spark, base_dir)
     lines = _lines(spark, base_dir)
     _, cleaned = clean_lines(spark, lines, layout, new_run_dir(spark, "clean_then_discover"))
-    return discovery.discover_exact(cleaned, columns=cleaned.columns[:5])
+    searched = cleaned.columns[:5]
+    return discovery.discover_exact(data_columns(lines, layout, searched), columns=searched)
