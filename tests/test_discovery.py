@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 
 from fdspark.plans import discovery as D
 from fdspark.plans.candidates import all_candidates, minimal
+from fdspark.plans.group_counts import refuted_by_counts
 
 from test_measures import brute, table
 
@@ -169,3 +171,41 @@ def test_samples_spare_a_small_delta_search_the_distances_on_all_rows(spark, mon
     df = unrelated(spark, cols)
     monkeypatch.setattr(D, "SINGLE_PASS_ROWS", 0, raising=False)
     assert scored_in_full(monkeypatch, lambda: D.discover_delta(df, columns=cols)) == []
+
+
+def few_large_groups():
+    """Two columns of few values, two that follow the first in 99% and in 80% of the rows, and one of many values."""
+    rng = random.Random(6)
+    rows = []
+    for i in range(2000):
+        a = rng.choice("pq")
+        rows.append((a, rng.choice("xy"), a if i % 100 else "other", a if i % 5 else "other", None if i % 7 == 0 else f"v{i}"))
+    return ["c0", "c1", "c2", "c3", "c4"], rows + rows[1:4] * 40
+
+
+def purity(rows, cols, lhs, rhs):
+    groups = {}
+    for r in rows:
+        cells = dict(zip(cols, r))
+        groups.setdefault(tuple(cells[c] for c in lhs), Counter())[cells[rhs]] += 1
+    return min(max(g.values()) / g.total() for g in groups.values())
+
+
+def test_counted_groups_refute_only_impure_candidates(spark):
+    cols, rows = few_large_groups()
+    base = D.M.weighted_rows(table(spark, cols, rows), cols)
+    cands = all_candidates(cols, 2)
+    refuted = refuted_by_counts(base, cols, cands, 0.97, base.count(), 500)
+    assert {(("c0",), "c1"), (("c0",), "c3"), (("c0", "c1"), "c4")} <= refuted
+    assert all(purity(rows, cols, *c) < 0.97 for c in refuted)
+
+
+def test_counted_groups_spare_large_groups_the_scores_on_all_rows(spark, monkeypatch):
+    cols, rows = few_large_groups()
+    df = table(spark, cols, rows)
+    monkeypatch.setattr(D, "SINGLE_PASS_LIMIT", 0)
+    monkeypatch.setattr(D, "SAMPLE_AGAIN_FROM", 1, raising=False)
+    search = lambda: D.discover_dependencies(df, exact=False, tau=0.97, columns=cols, sample_rows=300)
+    soft = minimal([c for c in all_candidates(cols, 3) if 0.97 <= purity(rows, cols, *c) < 1])
+    assert found(search()) == sorted(("soft", *c) for c in soft) != []
+    assert (("c0",), "c1") not in scored_in_full(monkeypatch, search)
