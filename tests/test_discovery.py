@@ -209,3 +209,17 @@ def test_counted_groups_spare_large_groups_the_scores_on_all_rows(spark, monkeyp
     soft = minimal([c for c in all_candidates(cols, 3) if 0.97 <= purity(rows, cols, *c) < 1])
     assert found(search()) == sorted(("soft", *c) for c in soft) != []
     assert (("c0",), "c1") not in scored_in_full(monkeypatch, search)
+
+
+def test_distant_values_in_samples_spare_the_distances_on_all_rows(spark, monkeypatch):
+    # Made-up labels two edits apart; their characters fall into the same classes, so only the distance itself tells.
+    rng = random.Random(8)
+    cols = ["c0", "c1", "c2"]
+    rows = [(rng.choice("pq"), rng.choice("xy"), rng.choice(["COURT qq", "COURT 11"])) for _ in range(400)]
+    df = table(spark, cols, rows)
+    monkeypatch.setattr(D, "SINGLE_PASS_LIMIT", 0)
+    monkeypatch.setattr(D, "SAMPLE_AGAIN_FROM", 1, raising=False)
+    measured, distances = [], D._distances
+    monkeypatch.setattr(D, "_distances", lambda df, cands, delta: measured.append(list(cands)) or distances(df, cands, delta))
+    assert found(D.discover_delta(df, columns=cols)) == brute_delta(rows, cols, 1)
+    assert (("c0",), "c2") in measured[0] and (("c0",), "c2") not in measured[2]
